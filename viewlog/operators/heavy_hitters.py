@@ -1,0 +1,49 @@
+"""Mergeable frequent-items summary for approximate top-k counts.
+
+Each input partition is summarised on its executor by its ``capacity`` most
+frequent keys with exact in-partition counts.  A key left out of a
+partition's summary occurs there at most ``n_p / capacity`` times (it is not
+above the smallest kept count), so summing the summaries undercounts any key
+by at most ``N / capacity`` in total.  Only ``capacity`` rows per partition are
+shuffled, whatever the number of distinct keys.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+# Ship this module's Python code to executors with the tasks, so workers need
+# no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def partition_summaries(df: DataFrame, keys: Sequence[str], capacity: int) -> DataFrame:
+    """Per partition: up to ``capacity`` most frequent key tuples and their counts."""
+    keys = list(keys)
+    schema = StructType([df.schema[k] for k in keys] + [StructField("count", LongType(), False)])
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = None
+        for batch in batches:
+            part = batch.groupby(keys, dropna=False, sort=False).size()
+            counts = part if counts is None else counts.add(part, fill_value=0)
+        if counts is None or counts.empty:
+            return
+        top = counts.astype("int64").nlargest(capacity)
+        out = top.rename("count").reset_index()
+        yield out[keys + ["count"]]
+
+    return df.select(*keys).mapInPandas(summarise, schema)
+
+
+def approximate_counts(df: DataFrame, keys: Sequence[str], capacity: int) -> DataFrame:
+    """Merged summary: ``keys`` and ``count_estimate`` (a lower bound, see module doc)."""
+    return (partition_summaries(df, keys, capacity)
+            .groupBy(*keys).agg(F.sum("count").alias("count_estimate")))
