@@ -302,10 +302,15 @@ def write_report(spark: SparkSession, root: str, out: str | None = None) -> Data
 
 # Export uploads
 
+def parsed_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Every upload split into header and records, checkpointed so each text is parsed once."""
+    return exports.split_uploads(src.uploads(spark, root)).checkpoint()
+
+
 def ingest_exports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Parse every upload, write the rows partitioned by file kind and read them back."""
     path = out or scratch_path(spark, "parsed-exports")
-    exports.write_by_file_kind(exports.ingest_exports(src.uploads(spark, root)), path)
+    exports.write_by_file_kind(exports.ingest_exports(parsed_uploads(spark, root)), path)
     cols = ["upload_id", "user_id", "file_name", "row_no", "date", "name", "year", "film_link",
             "rating", "rewatch", "tags", "watched_date"]
     return spark.read.parquet(path).select(*cols)
@@ -314,7 +319,7 @@ def ingest_exports(spark: SparkSession, root: str, out: str | None = None) -> Da
 def quarantine_bad_uploads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """List rejected uploads, write the list and read it back."""
     path = out or scratch_path(spark, "quarantine")
-    exports.quarantine_bad_uploads(src.uploads(spark, root)).write.mode("overwrite").parquet(path)
+    exports.quarantine_bad_uploads(parsed_uploads(spark, root)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -322,10 +327,12 @@ def film_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {t: src.load_table(spark, root, t) for t in exports.TABLE_HAS}
 
 
-def upsert_latest_exports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def upsert_latest_exports(spark: SparkSession, root: str, out: str | None = None,
+                          split: DataFrame | None = None) -> DataFrame:
     """Merge the newest accepted exports, write the four merged tables, read them back."""
     path = out or scratch_path(spark, "merged")
-    merged = exports.upsert_latest_exports(src.uploads(spark, root), film_tables(spark, root))
+    split = split if split is not None else parsed_uploads(spark, root)
+    merged = exports.upsert_latest_exports(split, film_tables(spark, root))
     merged.write.mode("overwrite").partitionBy("table_name").parquet(path)
     return spark.read.parquet(path).select(*exports.MERGED_COLUMNS)
 
@@ -335,10 +342,10 @@ def refresh_report_incremental(spark: SparkSession, root: str, out: str | None =
     base = out or scratch_path(spark, "refresh")
     store = report.ReportStore(spark, f"{base}/report")
     report.write_report(report_tables(spark, root), store)
-    merged = upsert_latest_exports(spark, root, f"{base}/merged")
+    split = parsed_uploads(spark, root)
+    merged = upsert_latest_exports(spark, root, f"{base}/merged", split)
     tables = {"diary": exports.merged_table(merged, "diary_entries"),
               "ratings": exports.merged_table(merged, "film_ratings"),
               "watched": exports.merged_table(merged, "watched_films"),
               "watchlist": exports.merged_table(merged, "watchlist_entries")}
-    changed = exports.split_uploads(src.uploads(spark, root)).where("accepted").select("user_id")
-    return report.refresh_report(tables, changed, store)
+    return report.refresh_report(tables, exports.uploading_members(split), store)

@@ -165,3 +165,26 @@ def header_stats(diary: DataFrame) -> DataFrame:
         F.coalesce("multi_film_days", F.lit(0)).cast("bigint").alias("multi_film_days"),
         "per_month", "per_week", "first_name", "first_date", "last_name", "last_date")
 
+
+
+def all_time_header(days: DataFrame) -> DataFrame:
+    """All-time header statistics from a daily aggregate (see :func:`base.daily`).
+
+    ``days`` may hold rows with a null ``watched_date`` for members whose
+    entries are undated; such members get zeros and a null mean.  Used by
+    the streaming header, which keeps the daily aggregate current.
+    """
+    everyone = days.select(USER).distinct()
+    dated_days = days.where(F.col("watched_date").isNotNull()).withColumn(SCOPE, F.lit(ALL_TIME))
+    totals = _scope_totals(dated_days).drop(SCOPE)
+    day_streak = _day_streak(dated_days, "day_streak").drop(SCOPE)
+    week_streak = _week_number_streak(dated_days, "week_streak").drop(SCOPE)
+    out = (everyone.join(totals, USER, "left").join(day_streak, USER, "left")
+           .join(week_streak, USER, "left"))
+    return out.select(
+        USER,
+        F.coalesce("films", F.lit(0)).cast("bigint").alias("films"),
+        "avg_rating",
+        F.coalesce("day_streak", F.lit(0)).cast("int").alias("day_streak"),
+        F.coalesce("week_streak", F.lit(0)).cast("int").alias("week_streak"),
+        F.coalesce("multi_film_days", F.lit(0)).cast("bigint").alias("multi_film_days"))
