@@ -155,3 +155,125 @@ def milestones(diary: DataFrame, every: int = 50) -> DataFrame:
     return hits.select(USER, SCOPE, F.col("n").cast("int").alias("n"), "name",
                        F.col("watched_date").alias("date"),
                        short_date_label("watched_date").alias("label"))
+
+
+# Reference SQL (DuckDB) over tables registered under their names; the tests
+# compare each analysis with it.
+
+FILMS_PER_YEAR_SQL = """
+SELECT user_id, CAST(year(watched_date) AS INTEGER) AS watch_year, COUNT(*) AS films
+FROM diary_entries WHERE watched_date IS NOT NULL GROUP BY ALL
+"""
+
+FILMS_PER_YEAR_NAMED_SQL = """
+SELECT user_id, CAST(year(watched_date) AS INTEGER) AS watch_year, COUNT(*) AS films
+FROM diary_entries WHERE watched_date IS NOT NULL AND name IS NOT NULL GROUP BY ALL
+"""
+
+FILMS_PER_MONTH_SQL = """
+WITH d AS (SELECT user_id, CAST(year(watched_date) AS VARCHAR) AS scope,
+                  CAST(month(watched_date) AS INTEGER) AS month
+           FROM diary_entries WHERE watched_date IS NOT NULL),
+     c AS (SELECT user_id, scope, month, COUNT(*) AS n FROM d GROUP BY ALL),
+     s AS (SELECT DISTINCT user_id, scope FROM d),
+     m AS (SELECT CAST(range AS INTEGER) AS month FROM range(1, 13))
+SELECT s.user_id, s.scope, m.month, strftime(make_date(2000, m.month, 1), '%b') AS month_name,
+       COALESCE(c.n, 0) AS films
+FROM s CROSS JOIN m LEFT JOIN c ON c.user_id = s.user_id AND c.scope = s.scope AND c.month = m.month
+"""
+
+
+def _films_per_week_sql(weeks: int) -> str:
+    return f"""
+WITH d AS (SELECT user_id, CAST(year(watched_date) AS VARCHAR) AS scope,
+                  CAST(weekofyear(watched_date) AS INTEGER) AS week
+           FROM diary_entries WHERE watched_date IS NOT NULL),
+     c AS (SELECT user_id, scope, week, COUNT(*) AS n FROM d GROUP BY ALL),
+     s AS (SELECT DISTINCT user_id, scope FROM d),
+     w AS (SELECT CAST(range AS INTEGER) AS week FROM range(1, {weeks + 1}))
+SELECT s.user_id, s.scope, w.week, COALESCE(c.n, 0) AS films
+FROM s CROSS JOIN w LEFT JOIN c ON c.user_id = s.user_id AND c.scope = s.scope AND c.week = w.week
+"""
+
+
+FILMS_PER_WEEK_SQL = _films_per_week_sql(52)
+FILMS_PER_WEEK_53_SQL = _films_per_week_sql(53)
+
+# Dated entries under both scopes, shared by the scoped statements below.
+SCOPED_ENTRIES_SQL = """
+scoped AS (
+  SELECT user_id, 'all-time' AS scope, name, year, watched_date, rating
+  FROM diary_entries WHERE watched_date IS NOT NULL
+  UNION ALL
+  SELECT user_id, CAST(year(watched_date) AS VARCHAR), name, year, watched_date, rating
+  FROM diary_entries WHERE watched_date IS NOT NULL)
+"""
+
+FILMS_BY_WEEKDAY_SQL = f"""
+WITH {SCOPED_ENTRIES_SQL},
+     c AS (SELECT user_id, scope, CAST(isodow(watched_date) - 1 AS INTEGER) AS dow,
+                  COUNT(name) AS n FROM scoped GROUP BY ALL),
+     s AS (SELECT DISTINCT user_id, scope FROM scoped),
+     w AS (SELECT CAST(range AS INTEGER) AS dow FROM range(0, 7))
+SELECT s.user_id, s.scope, w.dow, dayname(DATE '2024-01-01' + w.dow) AS day, c.n AS films
+FROM s CROSS JOIN w LEFT JOIN c ON c.user_id = s.user_id AND c.scope = s.scope AND c.dow = w.dow
+"""
+
+FILMS_PER_DAY_SQL = f"""
+WITH {SCOPED_ENTRIES_SQL}
+SELECT user_id, scope, watched_date AS date, COUNT(name) AS films FROM scoped GROUP BY ALL
+"""
+
+CALENDAR_SQL = f"""
+{SCOPED_ENTRIES_SQL},
+bounds AS (
+  SELECT user_id, scope,
+         CASE WHEN scope = 'all-time' THEN min(watched_date)
+              ELSE make_date(CAST(scope AS INTEGER), 1, 1) END AS lo,
+         CASE WHEN scope = 'all-time' THEN max(watched_date)
+              ELSE make_date(CAST(scope AS INTEGER), 12, 31) END AS hi
+  FROM scoped GROUP BY user_id, scope),
+days AS (
+  SELECT user_id, scope, lo, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date
+  FROM bounds),
+counts AS (SELECT user_id, scope, watched_date AS date, COUNT(name) AS n FROM scoped GROUP BY ALL),
+calendar AS (
+  SELECT d.user_id, d.scope, d.date, COALESCE(c.n, 0) AS films,
+         CAST(isodow(d.date) - 1 AS INTEGER) AS dow, CAST((d.date - d.lo) // 7 AS INTEGER) AS week
+  FROM days d LEFT JOIN counts c ON c.user_id = d.user_id AND c.scope = d.scope AND c.date = d.date)
+"""
+
+ACTIVITY_CALENDAR_SQL = f"""
+WITH {CALENDAR_SQL}
+SELECT user_id, scope, date, films, dow, week FROM calendar
+"""
+
+ACTIVITY_GRID_SQL = f"""
+WITH {CALENDAR_SQL}
+SELECT user_id, scope, week,
+       SUM(CASE WHEN dow = 0 THEN films ELSE 0 END) AS mon,
+       SUM(CASE WHEN dow = 1 THEN films ELSE 0 END) AS tue,
+       SUM(CASE WHEN dow = 2 THEN films ELSE 0 END) AS wed,
+       SUM(CASE WHEN dow = 3 THEN films ELSE 0 END) AS thu,
+       SUM(CASE WHEN dow = 4 THEN films ELSE 0 END) AS fri,
+       SUM(CASE WHEN dow = 5 THEN films ELSE 0 END) AS sat,
+       SUM(CASE WHEN dow = 6 THEN films ELSE 0 END) AS sun
+FROM calendar GROUP BY user_id, scope, week
+"""
+
+MONTH_START_WEEKS_SQL = f"""
+WITH {CALENDAR_SQL}
+SELECT user_id, scope, strftime(date, '%Y-%m') AS month, MIN(week) AS week
+FROM calendar GROUP BY ALL
+"""
+
+MILESTONES_SQL = """
+WITH numbered AS (
+  SELECT user_id, CAST(year(watched_date) AS VARCHAR) AS scope, name, watched_date,
+         row_number() OVER (PARTITION BY user_id, year(watched_date)
+                            ORDER BY watched_date, name NULLS LAST, year NULLS LAST) AS n
+  FROM diary_entries WHERE watched_date IS NOT NULL)
+SELECT user_id, scope, CAST(n AS INTEGER) AS n, name, watched_date AS date,
+       strftime(watched_date, '%b') || ' ' || CAST(day(watched_date) AS VARCHAR) AS label
+FROM numbered WHERE n % 50 = 0
+"""

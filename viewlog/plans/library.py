@@ -49,3 +49,37 @@ def library_totals(watchlist: DataFrame, watched: DataFrame) -> DataFrame:
                     F.coalesce("films_watched", z).cast("bigint").alias("films_watched"),
                     (F.coalesce("_wl_dated", z) - F.coalesce("_w_dated", z)).cast("bigint")
                     .alias("net_growth"))
+
+
+# Reference SQL (DuckDB) over tables registered under their names; the tests
+# compare each analysis with it.
+
+_FLOW = """
+flow AS (
+  SELECT user_id, month, COALESCE(a.added, 0) AS added, COALESCE(w.watched, 0) AS watched
+  FROM (SELECT user_id, strftime(date, '%Y-%m') AS month, COUNT(*) AS added
+        FROM watchlist_entries WHERE date IS NOT NULL GROUP BY ALL) a
+  FULL OUTER JOIN (SELECT user_id, strftime(date, '%Y-%m') AS month, COUNT(*) AS watched
+                   FROM watched_films WHERE date IS NOT NULL GROUP BY ALL) w
+  USING (user_id, month))
+"""
+
+WATCHLIST_FLOW_SQL = f"""
+WITH {_FLOW}
+SELECT user_id, month, added, watched FROM flow
+"""
+
+WATCHLIST_GROWTH_SQL = f"""
+WITH {_FLOW}
+SELECT user_id, month, added, watched, added - watched AS net,
+       SUM(added - watched) OVER (PARTITION BY user_id ORDER BY month) AS cumulative
+FROM flow
+"""
+
+LIBRARY_TOTALS_SQL = """
+WITH a AS (SELECT user_id, COUNT(*) AS n, COUNT(date) AS dated FROM watchlist_entries GROUP BY ALL),
+     b AS (SELECT user_id, COUNT(*) AS n, COUNT(date) AS dated FROM watched_films GROUP BY ALL)
+SELECT user_id, COALESCE(a.n, 0) AS watchlist_size, COALESCE(b.n, 0) AS films_watched,
+       COALESCE(a.dated, 0) - COALESCE(b.dated, 0) AS net_growth
+FROM a FULL OUTER JOIN b USING (user_id)
+"""

@@ -166,3 +166,106 @@ def watched_without_diary(watched: DataFrame, diary: DataFrame) -> DataFrame:
     return (j.groupBy(USER)
             .agg(F.count(F.lit(1)).alias("films"), F.count("_hit").alias("logged"))
             .select(USER, "films", "logged", (F.col("films") - F.col("logged")).alias("unlogged")))
+
+
+# Reference SQL (DuckDB) over tables registered under their names; the tests
+# compare each analysis with it.
+
+PLATFORM_RATING_DISTRIBUTION_SQL = """
+SELECT rating, COUNT(*) AS viewings, COUNT(DISTINCT user_id) AS users,
+       COUNT(*) / SUM(COUNT(*)) OVER () AS share
+FROM diary_entries WHERE watched_date IS NOT NULL AND rating IS NOT NULL GROUP BY rating
+"""
+
+FILM_POPULARITY_TOP_SQL = """
+WITH f AS (SELECT name, year, COUNT(DISTINCT user_id) AS users, COUNT(*) AS entries
+           FROM diary_entries
+           WHERE watched_date IS NOT NULL AND name IS NOT NULL AND year IS NOT NULL
+           GROUP BY name, year),
+     r AS (SELECT *, row_number() OVER (ORDER BY users DESC, entries DESC, name, year) AS rank FROM f)
+SELECT CAST(rank AS INTEGER) AS rank, name, year AS release_year, users, entries
+FROM r WHERE rank <= 100
+"""
+
+FILM_AVERAGE_RATINGS_SQL = """
+SELECT name, year AS release_year, COUNT(*) AS ratings, COUNT(DISTINCT user_id) AS users,
+       AVG(rating) AS avg_rating
+FROM film_ratings WHERE rating IS NOT NULL GROUP BY name, year
+"""
+
+USER_LIFETIME_SUMMARY_SQL = """
+SELECT user_id, COUNT(*) AS entries, COUNT(watched_date) AS dated_entries,
+       COUNT(rating) AS rated_entries, COUNT(DISTINCT watched_date) AS active_days,
+       COUNT(DISTINCT CASE WHEN name IS NOT NULL AND year IS NOT NULL THEN (name, year) END)
+         AS distinct_films,
+       MIN(watched_date) AS first_watched, MAX(watched_date) AS last_watched,
+       MIN(logged_at) AS first_logged, MAX(logged_at) AS last_logged
+FROM diary_entries GROUP BY user_id
+"""
+
+STREAK_LEADERBOARD_SQL = """
+WITH days AS (SELECT DISTINCT user_id, watched_date FROM diary_entries
+              WHERE watched_date IS NOT NULL),
+     g AS (SELECT user_id, watched_date,
+                  (watched_date - DATE '1970-01-01')
+                  - row_number() OVER (PARTITION BY user_id ORDER BY watched_date) AS grp
+           FROM days),
+     runs AS (SELECT user_id, COUNT(*) AS days, MIN(watched_date) AS s, MAX(watched_date) AS e
+              FROM g GROUP BY user_id, grp),
+     best AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY days DESC, s) AS k
+              FROM runs),
+     ranked AS (SELECT *, row_number() OVER (ORDER BY days DESC, s, user_id) AS rank
+                FROM best WHERE k = 1)
+SELECT CAST(rank AS INTEGER) AS rank, user_id, CAST(days AS INTEGER) AS days,
+       s AS streak_start, e AS streak_end
+FROM ranked WHERE rank <= 100
+"""
+
+MONTHLY_ACTIVE_USERS_SQL = """
+SELECT strftime(watched_date, '%Y-%m') AS month, COUNT(DISTINCT user_id) AS active_users,
+       COUNT(*) AS entries
+FROM diary_entries WHERE watched_date IS NOT NULL GROUP BY ALL
+"""
+
+SIGNUP_COHORT_ACTIVITY_SQL = """
+SELECT strftime(m.joined_at, '%Y-%m') AS cohort, strftime(d.watched_date, '%Y-%m') AS month,
+       CAST((year(d.watched_date) - year(m.joined_at)) * 12
+            + month(d.watched_date) - month(m.joined_at) AS INTEGER) AS months_since,
+       COUNT(DISTINCT d.user_id) AS active_users, COUNT(*) AS entries
+FROM diary_entries d JOIN members m USING (user_id)
+WHERE d.watched_date IS NOT NULL GROUP BY ALL
+"""
+
+DUPLICATE_DIARY_ROWS_SQL = """
+SELECT user_id, logged_at, name, year, film_link, rating, rewatch, tags, watched_date,
+       COUNT(*) AS copies
+FROM diary_entries GROUP BY ALL HAVING COUNT(*) >= 2
+"""
+
+RATING_TABLE_MISMATCH_SQL = """
+WITH d AS (SELECT user_id, name, year, rating,
+                  row_number() OVER (PARTITION BY user_id, name, year
+                                     ORDER BY watched_date DESC, logged_at DESC, rating DESC) AS k
+           FROM diary_entries
+           WHERE watched_date IS NOT NULL AND rating IS NOT NULL
+             AND name IS NOT NULL AND year IS NOT NULL),
+     r AS (SELECT user_id, name, year, MIN(rating) AS ratings_min, MAX(rating) AS ratings_max
+           FROM film_ratings WHERE rating IS NOT NULL AND name IS NOT NULL AND year IS NOT NULL
+           GROUP BY ALL)
+SELECT d.user_id, d.name, d.year AS release_year, d.rating AS diary_rating, r.ratings_min,
+       r.ratings_max
+FROM d JOIN r USING (user_id, name, year)
+WHERE d.k = 1 AND (d.rating <> r.ratings_min OR d.rating <> r.ratings_max)
+"""
+
+WATCHED_WITHOUT_DIARY_SQL = """
+WITH w AS (SELECT DISTINCT user_id, name, year FROM watched_films),
+     l AS (SELECT w.user_id, w.name, w.year,
+                  EXISTS (SELECT 1 FROM diary_entries d WHERE d.user_id = w.user_id
+                          AND d.name IS NOT DISTINCT FROM w.name
+                          AND d.year IS NOT DISTINCT FROM w.year) AS hit
+           FROM w)
+SELECT user_id, COUNT(*) AS films, COUNT(*) FILTER (WHERE hit) AS logged,
+       COUNT(*) FILTER (WHERE NOT hit) AS unlogged
+FROM l GROUP BY user_id
+"""

@@ -196,3 +196,144 @@ def avg_rating_by_era(ratings: DataFrame, as_of_year: int = ERA_AS_OF_YEAR,
     return (ratings.groupBy(USER, era_label("year", as_of_year, span).alias("era"))
             .agg(round_half_even(F.avg("rating"), 2).alias("avg_rating")))
 
+
+
+# Reference SQL (DuckDB) over tables registered under their names; the tests
+# compare each analysis with it.
+
+DIARY_RATING_DISTRIBUTION_SQL = """
+SELECT user_id, rating, COUNT(*) AS films FROM diary_entries
+WHERE watched_date IS NOT NULL AND rating IS NOT NULL GROUP BY ALL
+"""
+
+FILM_RATING_DISTRIBUTION_SQL = """
+SELECT user_id, rating, COUNT(*) AS films FROM film_ratings WHERE rating IS NOT NULL GROUP BY ALL
+"""
+
+HALF_STAR_SHARE_SQL = """
+WITH r AS (SELECT user_id, CASE WHEN rating % 1 <> 0 THEN 'Half star' ELSE 'Full star' END AS type
+           FROM diary_entries WHERE watched_date IS NOT NULL AND rating IS NOT NULL),
+     c AS (SELECT user_id, type, COUNT(*) AS n FROM r GROUP BY user_id, type)
+SELECT user_id, type,
+       round_even(n / SUM(n) OVER (PARTITION BY user_id) * 100 * 10, 0) / 10 AS pct
+FROM c
+"""
+
+
+def _proportions_sql(source: str, minimum: int) -> str:
+    return f"""
+WITH r AS ({source}),
+     c AS (SELECT user_id, rating, COUNT(*) AS n FROM r GROUP BY ALL),
+     t AS (SELECT user_id, SUM(n) AS total FROM c GROUP BY ALL HAVING SUM(n) >= {minimum})
+SELECT c.user_id, c.rating, c.n / t.total AS proportion FROM c JOIN t USING (user_id)
+"""
+
+
+_RATED_DIARY = ("SELECT user_id, rating FROM diary_entries "
+                "WHERE watched_date IS NOT NULL AND rating IS NOT NULL")
+_RATED_EXPORT = "SELECT user_id, rating FROM film_ratings WHERE rating IS NOT NULL"
+
+RATING_PROPORTIONS_SQL = _proportions_sql(_RATED_DIARY, 10)
+RATING_PROPORTIONS_RATINGS_SQL = _proportions_sql(_RATED_EXPORT, 1)
+
+
+def _curve_sql(source: str, minimum: int) -> str:
+    return f"""
+WITH r AS ({source}),
+     fit AS (SELECT user_id, AVG(rating) AS mu, stddev_samp(rating) AS sigma FROM r
+             GROUP BY ALL HAVING COUNT(*) >= {minimum}),
+     g AS (SELECT CAST(range AS INTEGER) AS i FROM range(0, 300))
+SELECT user_id, i, 0.5 + i * 4.5 / 299 AS x, mu, sigma,
+       CASE WHEN sigma IS NOT NULL AND sigma <> 0 THEN
+         0.5 * exp(-(((0.5 + i * 4.5 / 299) - mu) / sigma) * (((0.5 + i * 4.5 / 299) - mu) / sigma)
+                   / 2) / (sigma * sqrt(2 * pi()))
+       END AS density
+FROM fit CROSS JOIN g
+"""
+
+
+RATING_NORMAL_CURVE_SQL = _curve_sql(_RATED_DIARY, 10)
+RATING_NORMAL_CURVE_RATINGS_SQL = _curve_sql(_RATED_EXPORT, 1)
+
+AVG_RATING_BY_MONTH_SQL = """
+WITH r AS (SELECT user_id, 'all-time' AS scope, watched_date, rating FROM diary_entries
+           WHERE watched_date IS NOT NULL AND rating IS NOT NULL
+           UNION ALL
+           SELECT user_id, CAST(year(watched_date) AS VARCHAR), watched_date, rating
+           FROM diary_entries WHERE watched_date IS NOT NULL AND rating IS NOT NULL)
+SELECT user_id, scope, CAST(month(watched_date) AS INTEGER) AS month,
+       strftime(make_date(2000, month(watched_date), 1), '%b') AS month_name,
+       AVG(rating) AS avg_rating, COUNT(*) AS films
+FROM r GROUP BY user_id, scope, month(watched_date) HAVING COUNT(*) >= 3
+"""
+
+AVG_RATING_BY_WATCH_YEAR_SQL = """
+SELECT user_id, CAST(year(watched_date) AS INTEGER) AS watch_year, AVG(rating) AS avg_rating,
+       COUNT(*) AS films
+FROM diary_entries WHERE watched_date IS NOT NULL AND rating IS NOT NULL
+GROUP BY ALL HAVING COUNT(*) >= 10
+"""
+
+RATED_BY_RELEASE_YEAR_SQL = """
+SELECT user_id, year AS release_year, COUNT(*) AS films FROM film_ratings
+WHERE year IS NOT NULL GROUP BY ALL
+"""
+
+WATCHED_BY_RELEASE_YEAR_SQL = """
+SELECT user_id, year AS release_year, COUNT(*) AS films FROM watched_films
+WHERE year IS NOT NULL GROUP BY ALL
+"""
+
+AVG_RATING_BY_RELEASE_YEAR_SQL = """
+WITH y AS (SELECT user_id, year AS release_year, COUNT(rating) AS films,
+                  CASE WHEN COUNT(rating) >= 3 THEN AVG(rating) END AS avg_rating
+           FROM film_ratings WHERE year IS NOT NULL GROUP BY ALL)
+SELECT user_id, release_year, avg_rating, films FROM y
+WHERE user_id IN (SELECT user_id FROM y WHERE avg_rating IS NOT NULL)
+"""
+
+AVG_RATING_BY_RELEASE_YEAR_DENSE_SQL = """
+WITH y AS (SELECT user_id, year AS release_year, COUNT(rating) AS films,
+                  CASE WHEN COUNT(rating) >= 3 THEN round_even(AVG(rating) * 100, 0) / 100 END
+                    AS avg_rating
+           FROM film_ratings WHERE year IS NOT NULL GROUP BY ALL),
+     b AS (SELECT user_id, MIN(release_year) AS lo, MAX(release_year) AS hi FROM y GROUP BY ALL),
+     s AS (SELECT user_id, CAST(unnest(generate_series(lo, hi)) AS INTEGER) AS release_year FROM b)
+SELECT s.user_id, s.release_year, y.avg_rating, y.films
+FROM s LEFT JOIN y USING (user_id, release_year)
+"""
+
+_DECADE = "CAST(year - year % 10 AS VARCHAR) || 's'"
+
+FILMS_BY_DECADE_SQL = f"""
+SELECT user_id, {_DECADE} AS decade, COUNT(*) AS films FROM film_ratings GROUP BY ALL
+"""
+
+AVG_RATING_BY_DECADE_SQL = f"""
+SELECT user_id, {_DECADE} AS decade, AVG(rating) AS avg_rating, COUNT(rating) AS films
+FROM film_ratings GROUP BY ALL HAVING COUNT(rating) >= 20
+"""
+
+TOP_DECADES_SQL = f"""
+WITH d AS (SELECT user_id, {_DECADE} AS decade, AVG(rating) AS m, COUNT(rating) AS films
+           FROM film_ratings GROUP BY ALL HAVING COUNT(rating) >= 20),
+     r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY m DESC, decade ASC NULLS LAST)
+                 AS rank FROM d)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, decade, round_even(m * 100, 0) / 100 AS avg_rating,
+       films
+FROM r WHERE rank <= 5
+"""
+
+_ERA = "CASE WHEN year >= 2021 THEN 'Last 5 years' ELSE '5+ years ago' END"
+
+ERA_SHARE_SQL = f"""
+WITH c AS (SELECT user_id, {_ERA} AS era, COUNT(*) AS n FROM film_ratings GROUP BY 1, 2)
+SELECT user_id, era,
+       round_even(n / SUM(n) OVER (PARTITION BY user_id) * 100 * 10, 0) / 10 AS pct
+FROM c
+"""
+
+AVG_RATING_BY_ERA_SQL = f"""
+SELECT user_id, {_ERA} AS era, round_even(AVG(rating) * 100, 0) / 100 AS avg_rating
+FROM film_ratings GROUP BY ALL
+"""

@@ -108,3 +108,69 @@ def rewatches_by_month(diary: DataFrame) -> DataFrame:
                           month_abbrev(F.month("_m")).alias("month_name"),
                           F.col("rewatches").cast("bigint").alias("rewatches"),
                           F.col("first_watches").cast("bigint").alias("first_watches"))
+
+
+# Reference SQL (DuckDB) over tables registered under their names; the tests
+# compare each analysis with it.
+
+MOST_REWATCHED_SQL = """
+WITH s AS (SELECT user_id, 'all-time' AS scope, name, year FROM diary_entries
+           WHERE watched_date IS NOT NULL AND name IS NOT NULL AND year IS NOT NULL
+           UNION ALL
+           SELECT user_id, CAST(year(watched_date) AS VARCHAR), name, year FROM diary_entries
+           WHERE watched_date IS NOT NULL AND name IS NOT NULL AND year IS NOT NULL),
+     c AS (SELECT user_id, scope, name, year, COUNT(*) AS watches FROM s GROUP BY ALL
+           HAVING COUNT(*) > 1),
+     r AS (SELECT *, row_number() OVER (PARTITION BY user_id, scope
+                                        ORDER BY watches DESC, name, year) AS rank FROM c)
+SELECT user_id, scope, CAST(rank AS INTEGER) AS rank, name, year AS release_year, watches,
+       name || ' (' || CAST(year AS VARCHAR) || ')' AS label
+FROM r WHERE rank <= 15
+"""
+
+MOST_REWATCHED_UNDATED_SQL = """
+WITH c AS (SELECT user_id, name, year, COUNT(*) AS watches FROM diary_entries
+           WHERE name IS NOT NULL AND year IS NOT NULL GROUP BY ALL HAVING COUNT(*) > 1),
+     r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY watches DESC, name, year)
+                 AS rank FROM c)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, name, year AS release_year, watches,
+       name || ' (' || CAST(year AS VARCHAR) || ')' AS label
+FROM r WHERE rank <= 15
+"""
+
+_FLAGGED = """
+flagged AS (
+  SELECT d.user_id, d.logged_at, d.name, d.year, d.watched_date, d.rating,
+         (SELECT COUNT(*) FROM diary_entries x
+          WHERE x.user_id = d.user_id AND x.name = d.name AND x.year = d.year
+            AND x.watched_date IS NOT NULL) AS n
+  FROM diary_entries d WHERE d.watched_date IS NOT NULL),
+marked AS (
+  SELECT *, CASE WHEN name IS NOT NULL AND year IS NOT NULL THEN n END AS watch_count,
+         COALESCE(name IS NOT NULL AND year IS NOT NULL AND n > 1, false) AS is_rewatch
+  FROM flagged)
+"""
+
+FLAG_REWATCHES_SQL = f"""
+WITH {_FLAGGED}
+SELECT user_id, logged_at, name, year, watched_date, rating, watch_count, is_rewatch FROM marked
+"""
+
+REWATCHES_BY_YEAR_SQL = f"""
+WITH {_FLAGGED}
+SELECT user_id, CAST(year(watched_date) AS INTEGER) AS watch_year,
+       COUNT(*) FILTER (WHERE is_rewatch) AS rewatches,
+       COUNT(*) FILTER (WHERE NOT is_rewatch) AS first_watches, COUNT(*) AS total,
+       round_even(COUNT(*) FILTER (WHERE is_rewatch) / COUNT(*) * 100 * 10, 0) / 10 AS rewatch_pct
+FROM marked GROUP BY ALL
+"""
+
+REWATCHES_BY_MONTH_SQL = f"""
+WITH {_FLAGGED}
+SELECT user_id, CAST(year(watched_date) AS VARCHAR) AS scope,
+       CAST(month(watched_date) AS INTEGER) AS month,
+       strftime(make_date(2000, month(watched_date), 1), '%b') AS month_name,
+       COUNT(*) FILTER (WHERE is_rewatch) AS rewatches,
+       COUNT(*) FILTER (WHERE NOT is_rewatch) AS first_watches
+FROM marked GROUP BY user_id, year(watched_date), month(watched_date)
+"""

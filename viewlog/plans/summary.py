@@ -188,3 +188,157 @@ def all_time_header(days: DataFrame) -> DataFrame:
         F.coalesce("day_streak", F.lit(0)).cast("int").alias("day_streak"),
         F.coalesce("week_streak", F.lit(0)).cast("int").alias("week_streak"),
         F.coalesce("multi_film_days", F.lit(0)).cast("bigint").alias("multi_film_days"))
+
+
+# Reference SQL (DuckDB) over tables registered under their names; the tests
+# compare each analysis with it.
+
+_SCOPED = """
+scoped AS (
+  SELECT user_id, 'all-time' AS scope, name, year, watched_date, rating
+  FROM diary_entries WHERE watched_date IS NOT NULL
+  UNION ALL
+  SELECT user_id, CAST(year(watched_date) AS VARCHAR), name, year, watched_date, rating
+  FROM diary_entries WHERE watched_date IS NOT NULL)
+"""
+
+ACTIVE_YEARS_SQL = """
+SELECT DISTINCT user_id, CAST(year(watched_date) AS INTEGER) AS watch_year
+FROM diary_entries WHERE watched_date IS NOT NULL
+"""
+
+RATINGS_IN_YEAR_SQL = """
+WITH logged AS (
+  SELECT DISTINCT user_id, CAST(year(watched_date) AS INTEGER) AS watch_year, name, year
+  FROM diary_entries WHERE watched_date IS NOT NULL)
+SELECT r.user_id, l.watch_year, r.name, r.year AS release_year, r.rating,
+       CAST(r.year - r.year % 10 AS VARCHAR) || 's' AS decade
+FROM film_ratings r JOIN logged l
+  ON r.user_id = l.user_id AND r.name IS NOT DISTINCT FROM l.name
+ AND r.year IS NOT DISTINCT FROM l.year
+"""
+
+FILMS_LOGGED_SQL = f"""
+WITH {_SCOPED}
+SELECT user_id, scope, COUNT(*) AS films FROM scoped GROUP BY ALL
+"""
+
+AVG_RATING_SQL = f"""
+WITH {_SCOPED}
+SELECT user_id, scope, round_even(AVG(rating) * 100, 0) / 100 AS avg_rating
+FROM scoped GROUP BY ALL
+"""
+
+MULTI_FILM_DAYS_SQL = f"""
+WITH {_SCOPED},
+     per_day AS (SELECT user_id, scope, watched_date, COUNT(name) AS n FROM scoped GROUP BY ALL)
+SELECT user_id, scope, COUNT(*) FILTER (WHERE n >= 2) AS days FROM per_day GROUP BY ALL
+"""
+
+# Islands of consecutive values: value minus its rank is constant on a run.
+_DAY_RUNS = f"""
+{_SCOPED},
+     days AS (SELECT DISTINCT user_id, scope, watched_date FROM scoped),
+     runs AS (SELECT user_id, scope,
+                     (watched_date - DATE '1970-01-01')
+                     - row_number() OVER (PARTITION BY user_id, scope ORDER BY watched_date) AS g
+              FROM days),
+     day_streak AS (SELECT user_id, scope, CAST(MAX(n) AS INTEGER) AS days
+                    FROM (SELECT user_id, scope, g, COUNT(*) AS n FROM runs GROUP BY ALL)
+                    GROUP BY ALL)
+"""
+
+LONGEST_DAY_STREAK_SQL = f"""
+WITH {_DAY_RUNS}
+SELECT user_id, scope, days FROM day_streak
+"""
+
+_WEEK_RUNS = """
+     weeks AS (SELECT DISTINCT user_id, scope,
+                      watched_date + CAST(7 - isodow(watched_date) AS INTEGER) AS sunday
+               FROM scoped),
+     numbered AS (SELECT user_id, scope, sunday, weekofyear(sunday) AS wn, year(sunday) AS wy,
+                         lag(weekofyear(sunday)) OVER w AS pwn, lag(year(sunday)) OVER w AS pwy
+                  FROM weeks WINDOW w AS (PARTITION BY user_id, scope ORDER BY sunday)),
+     flagged AS (SELECT user_id, scope, sunday,
+                        CASE WHEN wn = pwn + 1 OR (wy = pwy + 1 AND wn < pwn) THEN 0 ELSE 1 END
+                        AS brk FROM numbered),
+     grouped AS (SELECT user_id, scope,
+                        SUM(brk) OVER (PARTITION BY user_id, scope ORDER BY sunday) AS g
+                 FROM flagged),
+     week_streak AS (SELECT user_id, scope, CAST(MAX(n) AS INTEGER) AS weeks
+                     FROM (SELECT user_id, scope, g, COUNT(*) AS n FROM grouped GROUP BY ALL)
+                     GROUP BY ALL)
+"""
+
+LONGEST_WEEK_STREAK_SQL = f"""
+WITH {_SCOPED}, {_WEEK_RUNS}
+SELECT user_id, scope, weeks FROM week_streak
+"""
+
+LONGEST_WEEK_STREAK_CALENDAR_SQL = f"""
+WITH {_SCOPED},
+     weeks AS (SELECT DISTINCT user_id, scope,
+                      (watched_date - DATE '1970-01-01' + 3) // 7 AS wk FROM scoped),
+     runs AS (SELECT user_id, scope,
+                     wk - row_number() OVER (PARTITION BY user_id, scope ORDER BY wk) AS g
+              FROM weeks)
+SELECT user_id, scope, CAST(MAX(n) AS INTEGER) AS weeks
+FROM (SELECT user_id, scope, g, COUNT(*) AS n FROM runs GROUP BY ALL) GROUP BY ALL
+"""
+
+VIEWING_PACE_SQL = """
+SELECT user_id, CAST(year(watched_date) AS VARCHAR) AS scope,
+       round_even(COUNT(*) / 12.0 * 10, 0) / 10 AS per_month,
+       round_even(COUNT(*) / 52.0 * 10, 0) / 10 AS per_week
+FROM diary_entries WHERE watched_date IS NOT NULL GROUP BY ALL
+"""
+
+_ENDS = """
+     ordered AS (
+       SELECT user_id, CAST(year(watched_date) AS VARCHAR) AS scope, name, watched_date,
+              row_number() OVER (PARTITION BY user_id, year(watched_date)
+                                 ORDER BY watched_date, name NULLS LAST, year NULLS LAST) AS up,
+              row_number() OVER (PARTITION BY user_id, year(watched_date)
+                                 ORDER BY watched_date DESC, name DESC NULLS FIRST,
+                                          year DESC NULLS FIRST) AS down
+       FROM diary_entries WHERE watched_date IS NOT NULL),
+     ends AS (
+       SELECT f.user_id, f.scope, f.name AS first_name, f.watched_date AS first_date,
+              strftime(f.watched_date, '%b') || ' ' || CAST(day(f.watched_date) AS VARCHAR)
+                AS first_label,
+              l.name AS last_name, l.watched_date AS last_date,
+              strftime(l.watched_date, '%b') || ' ' || CAST(day(l.watched_date) AS VARCHAR)
+                AS last_label
+       FROM ordered f JOIN ordered l ON f.user_id = l.user_id AND f.scope = l.scope
+       WHERE f.up = 1 AND l.down = 1)
+"""
+
+FIRST_LAST_FILM_SQL = f"""
+WITH {_ENDS}
+SELECT * FROM ends
+"""
+
+HEADER_STATS_SQL = f"""
+WITH {_DAY_RUNS}, {_WEEK_RUNS}, {_ENDS},
+     totals AS (SELECT user_id, scope, COUNT(*) AS films,
+                       round_even(AVG(rating) * 100, 0) / 100 AS avg_rating
+                FROM scoped GROUP BY ALL),
+     multi AS (SELECT user_id, scope, COUNT(*) FILTER (WHERE n >= 2) AS multi_film_days
+               FROM (SELECT user_id, scope, watched_date, COUNT(name) AS n FROM scoped GROUP BY ALL)
+               GROUP BY ALL),
+     frame AS (SELECT DISTINCT user_id, 'all-time' AS scope FROM diary_entries
+               UNION SELECT user_id, scope FROM totals)
+SELECT f.user_id, f.scope, COALESCE(t.films, 0) AS films, t.avg_rating,
+       COALESCE(d.days, 0) AS day_streak, COALESCE(w.weeks, 0) AS week_streak,
+       COALESCE(m.multi_film_days, 0) AS multi_film_days,
+       CASE WHEN f.scope <> 'all-time' THEN round_even(t.films / 12.0 * 10, 0) / 10 END AS per_month,
+       CASE WHEN f.scope <> 'all-time' THEN round_even(t.films / 52.0 * 10, 0) / 10 END AS per_week,
+       e.first_name, e.first_date, e.last_name, e.last_date
+FROM frame f
+LEFT JOIN totals t USING (user_id, scope)
+LEFT JOIN day_streak d USING (user_id, scope)
+LEFT JOIN week_streak w USING (user_id, scope)
+LEFT JOIN multi m USING (user_id, scope)
+LEFT JOIN ends e USING (user_id, scope)
+"""
