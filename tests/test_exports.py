@@ -97,3 +97,25 @@ def test_upsert_replaces_only_uploading_members(spark, sf001):
     # Arrival order and re-sent copies do not matter.
     shuffled = exports.upsert_latest_exports(split.orderBy(F.rand(7)), tables)
     assert shuffled.exceptAll(merged).count() == 0 and merged.exceptAll(shuffled).count() == 0
+
+
+def test_load_exports_from_folder(spark, tmp_path):
+    folder = tmp_path / "exports"
+    (folder / "user_id=5").mkdir(parents=True)
+    (folder / "user_id=6").mkdir(parents=True)
+    (folder / "user_id=5" / "diary.csv").write_text(GOOD, encoding="utf-8")
+    (folder / "user_id=6" / "diary.csv").write_text("Name,Year\nB,2000", encoding="utf-8")
+    rows = exports.load_exports(spark, str(folder), "diary.csv").collect()
+    by_user = {(r["user_id"], r["row_no"]): r for r in rows}
+    assert len(rows) == 5
+    assert by_user[(5, 3)]["name"] == "Two\nLines" and by_user[(6, 1)]["year"] == 2000
+    (folder / "user_id=7").mkdir()
+    (folder / "user_id=7" / "diary.csv").write_text(BAD_FRACTION, encoding="utf-8")
+    try:
+        exports.load_exports(spark, str(folder), "diary.csv")
+    except exports.RejectedExportError as err:
+        assert "user_id=7" in str(err)
+    else:
+        raise AssertionError("a file with year 1999.5 must be rejected")
+    skipped = exports.load_exports(spark, str(folder), "diary.csv", on_bad_year="skip")
+    assert skipped.count() == 5
