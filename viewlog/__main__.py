@@ -3,7 +3,7 @@
     python -m viewlog <analysis> <tables folder> <output folder> [--master local[8]]
 
 ``<analysis>`` is a job name of :mod:`viewlog.jobs` (for example
-``header_stats`` or ``build_report``).
+``header_stats`` or ``build_report``); the output folder must not exist.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def main() -> None:
     args = parser.parse_args()
     spark = build_session(args.master or "local[*]", args.shuffle_partitions)
     result = getattr(jobs, args.analysis)(spark, args.tables)
-    result.write.mode("overwrite").parquet(args.output)
+    result.write.parquet(args.output)
 
 
 if __name__ == "__main__":

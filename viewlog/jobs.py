@@ -2,8 +2,8 @@
 holds the tables (``<root>/<table>.parquet``).
 
 Each job loads only the tables it reads and returns a lazy DataFrame; jobs
-that publish files take an output folder, by default a fresh folder under
-the session's ``spark.checkpoint.dir``.
+that publish files take an output folder that must not exist yet, by default
+a fresh folder under the session's ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -319,7 +319,7 @@ def ingest_exports(spark: SparkSession, root: str, out: str | None = None) -> Da
 def quarantine_bad_uploads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """List rejected uploads, write the list and read it back."""
     path = out or scratch_path(spark, "quarantine")
-    exports.quarantine_bad_uploads(parsed_uploads(spark, root)).write.mode("overwrite").parquet(path)
+    exports.quarantine_bad_uploads(parsed_uploads(spark, root)).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -333,7 +333,7 @@ def upsert_latest_exports(spark: SparkSession, root: str, out: str | None = None
     path = out or scratch_path(spark, "merged")
     split = split if split is not None else parsed_uploads(spark, root)
     merged = exports.upsert_latest_exports(split, film_tables(spark, root))
-    merged.write.mode("overwrite").partitionBy("table_name").parquet(path)
+    merged.write.partitionBy("table_name").parquet(path)
     return spark.read.parquet(path).select(*exports.MERGED_COLUMNS)
 
 

@@ -20,16 +20,27 @@ def spine(frame: DataFrame, keys: Sequence[str], lo: Column, hi: Column, bucket:
     return frame.select(*keys, *carry, F.explode(seq).alias(bucket))
 
 
-def densify(sparse: DataFrame, frame: DataFrame, keys: Sequence[str], bucket: str,
-            lo: Column, hi: Column, fill: Mapping[str, object] | None = None,
-            carry: Sequence[str] = ()) -> DataFrame:
-    """Left-join ``sparse`` (one row per ``keys + [bucket]``) onto a spine.
-
-    Buckets of ``sparse`` outside the spine are dropped; columns named in
-    ``fill`` get that value where the bucket had no row, other columns stay
-    null.
+def densify(sparse: DataFrame, keys: Sequence[str], bucket: str, values: Sequence[str],
+            lo: Column, hi: Column, fill: Mapping[str, object] | None = None) -> DataFrame:
+    """Every bucket from ``lo`` to ``hi`` per group, with ``sparse``'s values where present.
+
+    ``sparse`` has one row per ``keys + [bucket]``.  Each group's rows are
+    packed into a map (bucket -> values) -- at most one entry per bucket of
+    the domain -- and the domain is exploded last, on the executors, so the
+    dense rows are never shuffled.  ``lo`` and ``hi`` are evaluated as
+    aggregates over the group (literals, or e.g. ``F.min(bucket)``).
+    Buckets outside the domain are dropped; ``fill`` gives the value of
+    columns in buckets without a row (others stay null).
     """
-    dense = spine(frame, keys, lo, hi, bucket, carry=carry).join(sparse, [*keys, bucket], "left")
-    for name, value in (fill or {}).items():
-        dense = dense.withColumn(name, F.coalesce(F.col(name), F.lit(value)))
-    return dense
+    fill = dict(fill or {})
+    packed = sparse.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(
+            F.struct(F.col(bucket), F.struct(*[F.col(v) for v in values])))).alias("_cells"),
+        lo.alias("_lo"), hi.alias("_hi"))
+    dense = packed.select(*keys, "_cells", F.explode(F.sequence("_lo", "_hi")).alias(bucket))
+    cells = F.col("_cells")[F.col(bucket)]
+    out = []
+    for v in values:
+        value = cells[v]
+        out.append((F.coalesce(value, F.lit(fill[v])) if v in fill else value).alias(v))
+    return dense.select(*keys, bucket, *out)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlog.functions.exprs import (
-    iso_week, month_abbrev, month_bucket, short_date_label, watch_year, weekday_index,
+    ALL_TIME, iso_week, month_abbrev, month_bucket, short_date_label, watch_year, weekday_index,
     weekday_name,
 )
 from viewlog.operators.densify import densify, spine
@@ -35,8 +35,7 @@ def _year_scope_counts(diary: DataFrame, bucket_name: str, bucket) -> DataFrame:
 def films_per_month(diary: DataFrame) -> DataFrame:
     """Entries per calendar month of each watch year, all twelve months present."""
     sparse = _year_scope_counts(diary, "month", F.month("watched_date"))
-    frame = sparse.select(*UK).distinct()
-    dense = densify(sparse, frame, UK, "month", F.lit(1), F.lit(12), fill={"films": 0})
+    dense = densify(sparse, UK, "month", ["films"], F.lit(1), F.lit(12), fill={"films": 0})
     return dense.select(*UK, "month", month_abbrev("month").alias("month_name"),
                         F.col("films").cast("bigint").alias("films"))
 
@@ -48,8 +47,7 @@ def films_per_week(diary: DataFrame, weeks: int = 52) -> DataFrame:
     count as week 52 or 53; with ``weeks=52`` week 53 is left out.
     """
     sparse = _year_scope_counts(diary, "week", iso_week("watched_date"))
-    frame = sparse.select(*UK).distinct()
-    dense = densify(sparse, frame, UK, "week", F.lit(1), F.lit(weeks), fill={"films": 0})
+    dense = densify(sparse, UK, "week", ["films"], F.lit(1), F.lit(weeks), fill={"films": 0})
     return dense.select(*UK, "week", F.col("films").cast("bigint").alias("films"))
 
 
@@ -58,8 +56,7 @@ def films_by_weekday(diary: DataFrame) -> DataFrame:
     sparse = (scoped_daily(diary)
               .groupBy(*UK, weekday_index("watched_date").alias("dow"))
               .agg(F.sum("named").alias("films")))
-    frame = sparse.select(*UK).distinct()
-    dense = densify(sparse, frame, UK, "dow", F.lit(0), F.lit(6))
+    dense = densify(sparse, UK, "dow", ["films"], F.lit(0), F.lit(6))
     return dense.select(*UK, "dow", weekday_name("dow").alias("day"),
                         F.col("films").cast("bigint").alias("films"))
 
@@ -70,19 +67,38 @@ def films_per_day(diary: DataFrame) -> DataFrame:
                                       F.col("named").alias("films"))
 
 
+def _calendar_frames(diary: DataFrame) -> DataFrame:
+    """Per member and scope: calendar bounds and a map of active day -> named entries.
+
+    The map holds one entry per active day of the scope (at most the
+    calendar's length), so the dense calendar can be exploded on the
+    executors after this aggregation with no further shuffle.
+    """
+    days = scoped_daily(diary)
+    return (days.groupBy(*UK)
+            .agg(F.min("watched_date").alias("_first"), F.max("watched_date").alias("_last"),
+                 F.map_from_entries(F.collect_list(F.struct("watched_date", "named")))
+                 .alias("_films"))
+            .withColumn("lo", F.when(F.col(SCOPE) == ALL_TIME, F.col("_first"))
+                        .otherwise(F.make_date(F.col(SCOPE).cast("int"), F.lit(1), F.lit(1))))
+            .withColumn("hi", F.when(F.col(SCOPE) == ALL_TIME, F.col("_last"))
+                        .otherwise(F.make_date(F.col(SCOPE).cast("int"), F.lit(12), F.lit(31))))
+            .select(*UK, "lo", "hi", "_films"))
+
+
 def activity_calendar(diary: DataFrame) -> DataFrame:
     """Zero-filled calendar per member and scope, with weekday and seven-day column.
 
     The calendar runs from the first to the last watched date for all time
     and over the whole year for a year scope; ``week`` counts seven-day
-    blocks from the calendar's first day.
+    blocks from the calendar's first day.  Days are generated last, on the
+    executors, from one row per member and scope.
     """
-    days = scoped_daily(diary)
-    bounds = scope_bounds(days)
-    cal = spine(bounds, UK, F.col("lo"), F.col("hi"), "date", carry=["lo"])
-    counts = days.select(*UK, F.col("watched_date").alias("date"), F.col("named").alias("films"))
-    out = cal.join(counts, [*UK, "date"], "left")
-    return out.select(*UK, "date", F.coalesce("films", F.lit(0)).cast("bigint").alias("films"),
+    cal = spine(_calendar_frames(diary), UK, F.col("lo"), F.col("hi"), "date",
+                carry=["lo", "_films"])
+    return cal.select(*UK, "date",
+                      F.coalesce(F.col("_films")[F.col("date")], F.lit(0)).cast("bigint")
+                      .alias("films"),
                       weekday_index("date").alias("dow"),
                       F.floor(F.datediff("date", "lo") / 7).cast("int").alias("week"))
 
@@ -90,21 +106,23 @@ def activity_calendar(diary: DataFrame) -> DataFrame:
 def activity_grid(diary: DataFrame) -> DataFrame:
     """Heatmap matrix: one row per seven-day column, a count per weekday.
 
-    Only active days are pivoted; the spine is over columns (weeks), not
-    days, so the dense part is seven times smaller than the calendar.
+    Column ``week`` starts on the calendar's first day; the cell of weekday
+    ``i`` is the day ``lo + 7 * week + (i - weekday(lo)) mod 7``, and is 0
+    when that day lies past the calendar's end or had no entry.  Rows are
+    generated from one row per member and scope, with no join.
     """
-    days = scoped_daily(diary)
-    bounds = scope_bounds(days)
-    placed = (days.join(bounds, UK)
-              .select(*UK, F.floor(F.datediff("watched_date", "lo") / 7).cast("int").alias("week"),
-                      weekday_index("watched_date").alias("dow"), "named"))
-    cells = placed.groupBy(*UK, "week").agg(
-        *[F.sum(F.when(F.col("dow") == i, F.col("named"))).alias(c)
-          for i, c in enumerate(WEEKDAY_COLUMNS)])
-    last_week = F.floor(F.datediff("hi", "lo") / 7).cast("int")
-    dense = densify(cells, bounds, UK, "week", F.lit(0), last_week,
-                    fill={c: 0 for c in WEEKDAY_COLUMNS})
-    return dense.select(*UK, "week", *[F.col(c).cast("bigint").alias(c) for c in WEEKDAY_COLUMNS])
+    frames = _calendar_frames(diary)
+    weeks = spine(frames, UK, F.lit(0), F.floor(F.datediff("hi", "lo") / 7).cast("int"), "week",
+                  carry=["lo", "hi", "_films"])
+    first_dow = weekday_index("lo")
+
+    def cell(i: int):
+        day = F.date_add(F.col("lo"), F.col("week") * 7 + F.pmod(F.lit(i) - first_dow, F.lit(7)))
+        return F.when(day <= F.col("hi"), F.coalesce(F.col("_films")[day], F.lit(0))) \
+            .otherwise(F.lit(0)).cast("bigint")
+
+    return weeks.select(*UK, F.col("week").cast("int").alias("week"),
+                        *[cell(i).alias(c) for i, c in enumerate(WEEKDAY_COLUMNS)])
 
 
 def month_start_weeks(diary: DataFrame) -> DataFrame:

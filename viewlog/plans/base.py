@@ -30,18 +30,29 @@ def rated(diary: DataFrame) -> DataFrame:
     return dated(diary).where(F.col("rating").isNotNull())
 
 
+def _day_measures() -> list:
+    return [F.count(F.lit(1)).alias("entries"), F.count("name").alias("named"),
+            F.sum("rating").alias("rating_sum"), F.count("rating").alias("rated")]
+
+
 def daily(diary: DataFrame) -> DataFrame:
     """One row per member and watched date.
 
     ``entries`` counts dated rows, ``named`` those with a name, and
     ``rating_sum`` / ``rated`` the ratings among them.
     """
-    return (dated(diary)
-            .groupBy(USER, "watched_date")
-            .agg(F.count(F.lit(1)).alias("entries"),
-                 F.count("name").alias("named"),
-                 F.sum("rating").alias("rating_sum"),
-                 F.count("rating").alias("rated")))
+    return dated(diary).groupBy(USER, "watched_date").agg(*_day_measures())
+
+
+def daily_with_undated(diary: DataFrame) -> DataFrame:
+    """:func:`daily` plus one row per member with undated entries (null ``watched_date``)."""
+    return diary.groupBy(USER, "watched_date").agg(*_day_measures())
+
+
+def scoped_days_with_undated(days: DataFrame) -> DataFrame:
+    """Daily rows under their scopes; undated rows fall under all time only."""
+    return days.withColumn(SCOPE, F.explode(F.array_compact(
+        F.array(F.lit("all-time"), watch_year("watched_date").cast("string")))))
 
 
 def scoped_daily(diary: DataFrame) -> DataFrame:

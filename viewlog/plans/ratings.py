@@ -151,9 +151,8 @@ def avg_rating_by_release_year_dense(ratings: DataFrame, min_films: int = 3) ->
     means = _year_means(ratings).select(
         USER, "release_year", "films",
         round_half_even(F.when(F.col("films") >= min_films, F.col("_mean")), 2).alias("avg_rating"))
-    frame = means.groupBy(USER).agg(F.min("release_year").alias("lo"),
-                                    F.max("release_year").alias("hi"))
-    dense = densify(means, frame, [USER], "release_year", F.col("lo"), F.col("hi"))
+    dense = densify(means, [USER], "release_year", ["avg_rating", "films"],
+                    F.min("release_year"), F.max("release_year"))
     return dense.select(USER, "release_year", "avg_rating", "films")
 
 

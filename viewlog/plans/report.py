@@ -147,9 +147,9 @@ class ReportStore:
         version = f"{time.time_ns():020d}"
         base = self._version_path(version)
         for name, df in parts.items():
-            df.write.mode("overwrite").partitionBy("scope").parquet(f"{base}/{name}")
+            df.write.partitionBy("scope").parquet(f"{base}/{name}")
         (self.spark.createDataFrame([(version,)], "value string")
-         .coalesce(1).write.mode("overwrite").text(f"{base}/_complete"))
+         .coalesce(1).write.text(f"{base}/_complete"))
         return version
 
     def manifest(self, version: str | None = None) -> DataFrame:

@@ -14,7 +14,9 @@ from viewlog.functions.exprs import (
     short_date_label, watch_year, week_sunday,
 )
 from viewlog.operators.runs import longest_run
-from viewlog.plans.base import SCOPE, UK, USER, dated, scoped_daily
+from viewlog.plans.base import (
+    SCOPE, UK, USER, daily_with_undated, dated, scoped_daily, scoped_days_with_undated,
+)
 
 
 def active_years(diary: DataFrame) -> DataFrame:
@@ -44,13 +46,6 @@ def ratings_in_year(ratings: DataFrame, diary: DataFrame) -> DataFrame:
                     decade_label("year").alias("decade")))
 
 
-def _scope_totals(days: DataFrame) -> DataFrame:
-    return (days.groupBy(*UK)
-            .agg(F.sum("entries").alias("films"),
-                 round_half_even(F.sum("rating_sum") / F.sum("rated"), 2).alias("avg_rating"),
-                 F.count_if(F.col("named") >= 2).alias("multi_film_days")))
-
-
 def films_logged(diary: DataFrame) -> DataFrame:
     """Dated entries per member and scope, repeats and unnamed entries included."""
     return (scoped_daily(diary).groupBy(*UK).agg(F.sum("entries").alias("films")))
@@ -139,32 +134,46 @@ def first_last_film(diary: DataFrame) -> DataFrame:
         short_date_label("_last.d").alias("last_label"))
 
 
+def _header_core(days: DataFrame) -> DataFrame:
+    """Films, mean, multi-film days and both streaks per (user, scope).
+
+    ``days`` is a scoped daily aggregate that may hold undated rows (under
+    all time), so members with only undated entries still get a row.
+    """
+    is_dated = F.col("watched_date").isNotNull()
+    totals = days.groupBy(*UK).agg(
+        F.coalesce(F.sum(F.when(is_dated, F.col("entries"))), F.lit(0)).alias("films"),
+        round_half_even(F.try_divide(F.sum(F.when(is_dated, F.col("rating_sum"))),
+                                     F.sum(F.when(is_dated, F.col("rated")))), 2)
+        .alias("avg_rating"),
+        F.count_if(is_dated & (F.col("named") >= 2)).alias("multi_film_days"))
+    dated_days = days.where(is_dated)
+    day_streak = _day_streak(dated_days, "day_streak")
+    week_streak = _week_number_streak(dated_days, "week_streak")
+    out = totals.join(day_streak, UK, "left").join(week_streak, UK, "left")
+    return out.select(
+        *UK, F.col("films").cast("bigint").alias("films"), "avg_rating",
+        F.coalesce("day_streak", F.lit(0)).cast("int").alias("day_streak"),
+        F.coalesce("week_streak", F.lit(0)).cast("int").alias("week_streak"),
+        F.col("multi_film_days").cast("bigint").alias("multi_film_days"))
+
+
 def header_stats(diary: DataFrame) -> DataFrame:
     """The report header per member and scope.
 
     Every member with any diary row gets an all-time row (zeros and a null
     mean when nothing is dated); year scopes add pace and first/last film.
-    All parts come from the one daily aggregate and join on (user, scope).
+    Everything but the first and last film comes from one daily aggregate
+    (one scan of the diary, its exchange reused by both streaks).
     """
-    days = scoped_daily(diary)
-    totals = _scope_totals(days)
-    day_streak = _day_streak(days, "day_streak")
-    week_streak = _week_number_streak(days, "week_streak")
-    pace = viewing_pace(diary)
+    core = _header_core(scoped_days_with_undated(daily_with_undated(diary)))
     ends = first_last_film(diary).drop("first_label", "last_label")
-    everyone = diary.select(USER).distinct().withColumn(SCOPE, F.lit(ALL_TIME))
-    frame = everyone.unionByName(totals.select(*UK)).distinct()
-    out = (frame.join(totals, UK, "left").join(day_streak, UK, "left")
-           .join(week_streak, UK, "left").join(pace, UK, "left").join(ends, UK, "left"))
-    return out.select(
-        *UK,
-        F.coalesce("films", F.lit(0)).cast("bigint").alias("films"),
-        "avg_rating",
-        F.coalesce("day_streak", F.lit(0)).cast("int").alias("day_streak"),
-        F.coalesce("week_streak", F.lit(0)).cast("int").alias("week_streak"),
-        F.coalesce("multi_film_days", F.lit(0)).cast("bigint").alias("multi_film_days"),
-        "per_month", "per_week", "first_name", "first_date", "last_name", "last_date")
-
+    in_year = F.col(SCOPE) != ALL_TIME
+    return core.join(ends, UK, "left").select(
+        *UK, "films", "avg_rating", "day_streak", "week_streak", "multi_film_days",
+        F.when(in_year, round_half_even(F.col("films") / 12.0, 1)).alias("per_month"),
+        F.when(in_year, round_half_even(F.col("films") / 52.0, 1)).alias("per_week"),
+        "first_name", "first_date", "last_name", "last_date")
 
 
 def all_time_header(days: DataFrame) -> DataFrame:
@@ -174,20 +183,7 @@ def all_time_header(days: DataFrame) -> DataFrame:
     entries are undated; such members get zeros and a null mean.  Used by
     the streaming header, which keeps the daily aggregate current.
     """
-    everyone = days.select(USER).distinct()
-    dated_days = days.where(F.col("watched_date").isNotNull()).withColumn(SCOPE, F.lit(ALL_TIME))
-    totals = _scope_totals(dated_days).drop(SCOPE)
-    day_streak = _day_streak(dated_days, "day_streak").drop(SCOPE)
-    week_streak = _week_number_streak(dated_days, "week_streak").drop(SCOPE)
-    out = (everyone.join(totals, USER, "left").join(day_streak, USER, "left")
-           .join(week_streak, USER, "left"))
-    return out.select(
-        USER,
-        F.coalesce("films", F.lit(0)).cast("bigint").alias("films"),
-        "avg_rating",
-        F.coalesce("day_streak", F.lit(0)).cast("int").alias("day_streak"),
-        F.coalesce("week_streak", F.lit(0)).cast("int").alias("week_streak"),
-        F.coalesce("multi_film_days", F.lit(0)).cast("bigint").alias("multi_film_days"))
+    return _header_core(days.withColumn(SCOPE, F.lit(ALL_TIME))).drop(SCOPE)
 
 
 # Reference SQL (DuckDB) over tables registered under their names; the tests

@@ -12,6 +12,8 @@ upload's rows in place of its member's rows.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -57,15 +59,19 @@ class ExportState:
                        .where((F.col("_r") == 1) & F.col("_new")).drop("_r", "_new"))
             self.registry.write(winners, batch_id)
             (incoming.join(winners.select("upload_id"), "upload_id", "left_semi")
-             .write.mode("overwrite").parquet(f"{self.splits_path}/batch_id={batch_id}"))
+             .write.parquet(f"{self.splits_path}/batch_id={batch_id}/attempt={time.time_ns()}"))
         finally:
             split.unpersist()
 
     def current_splits(self) -> DataFrame:
         """Split rows of the uploads the registry holds as current."""
         ids = self.registry.current().select("upload_id")
-        return self.spark.read.parquet(self.splits_path).drop("batch_id").join(
-            ids, "upload_id", "left_semi")
+        rows = self.spark.read.parquet(self.splits_path)
+        latest = Window.partitionBy("upload_id")
+        return (rows.withColumn("_b", F.max(F.struct("batch_id", "attempt")).over(latest))
+                .where(F.struct("batch_id", "attempt") == F.col("_b"))
+                .drop("batch_id", "attempt", "_b")
+                .join(ids, "upload_id", "left_semi"))
 
     def merged(self, tables: dict[str, DataFrame]) -> DataFrame:
         """The four film tables merged with the current uploads (merged layout)."""

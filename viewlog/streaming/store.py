@@ -1,14 +1,17 @@
 """A keyed result table maintained by micro-batches.
 
-Each micro-batch writes the rows it changed to ``<path>/batch_id=<n>/``.
-Writing a batch is idempotent -- a batch replayed after a restart overwrites
-its own folder with the same rows -- so a streaming query using it from
-``foreachBatch`` applies every batch exactly once.  The current value of a
-key is its row from the latest batch that wrote it.
+Each micro-batch writes the rows it changed to
+``<path>/batch_id=<n>/attempt=<t>/``, ``t`` being the write's start time.
+A batch replayed after a restart writes the same rows again under a new
+attempt, so nothing is ever deleted and readers see each key once: the
+current value of a key is its row from the latest batch (and latest attempt)
+that wrote it.  Files of an interrupted write stay in Spark's hidden
+temporary folder and are never read.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +30,13 @@ class BatchVersionedTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Record the rows a batch changed (replacing that batch's earlier attempt)."""
+        attempt = time.time_ns()
         (rows.select(*self.schema.fieldNames())
-         .write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}"))
+         .write.parquet(f"{self.path}/batch_id={batch_id}/attempt={attempt}"))
 
     def _versions(self) -> DataFrame:
-        with_batch = StructType(self.schema.fields + [StructField("batch_id", LongType())])
+        with_batch = StructType(self.schema.fields + [StructField("batch_id", LongType()),
+                                                      StructField("attempt", LongType())])
         if not self.exists():
             return self.spark.createDataFrame([], with_batch)
         return self.spark.read.schema(with_batch).parquet(self.path)
@@ -49,5 +54,5 @@ class BatchVersionedTable:
             versions = versions.where(F.col("batch_id") < before_batch)
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
         latest = (versions.groupBy(*self.keys)
-                  .agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")))
+                  .agg(F.max_by(F.struct(*values), F.struct("batch_id", "attempt")).alias("_v")))
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
