@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +59,9 @@ YEAR_SECTIONS = ["header_stats", "avg_rating_by_month", "films_per_month", "film
 
 MANIFEST_SCHEMA = "section string, scope string, rows bigint"
 
+# Section tables written at the same time by one publish.
+PARALLEL_WRITES = 6
+
 
 def _rated(t: Tables) -> DataFrame:
     return t["diary"].where(F.col("watched_date").isNotNull())
@@ -142,12 +146,26 @@ class ReportStore:
         df = self.spark.read.parquet(self.section_path(section, version))
         return df.withColumn("scope", F.col("scope").cast("string"))
 
-    def publish(self, parts: dict[str, DataFrame]) -> str:
-        """Write every section as a new version, then mark it complete."""
+    def publish(self, parts: dict[str, DataFrame | Callable[[], DataFrame]],
+                parallel_jobs: int = PARALLEL_WRITES) -> str:
+        """Write every section as a new version, then mark it complete.
+
+        A part is a DataFrame or a function building one.  Sections are
+        planned and written by up to ``parallel_jobs`` concurrent Spark jobs:
+        most sections are small, and running their jobs side by side keeps
+        the executors busy instead of waiting on one small job at a time.
+        The completion mark is written only after every section succeeded.
+        """
         version = f"{time.time_ns():020d}"
         base = self._version_path(version)
-        for name, df in parts.items():
+
+        def write(item) -> None:
+            name, part = item
+            df = part() if callable(part) else part
             df.write.partitionBy("scope").parquet(f"{base}/{name}")
+
+        with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+            list(pool.map(write, parts.items()))
         (self.spark.createDataFrame([(version,)], "value string")
          .coalesce(1).write.text(f"{base}/_complete"))
         return version
@@ -165,8 +183,13 @@ def write_report(tables: Tables, store: ReportStore) -> DataFrame:
     so the sections share one scan of the diary.
     """
     diary = tables["diary"].select(USER, "name", "year", "watched_date", "rating").persist()
+    shared = {**tables, "diary": diary}
+
+    def section(name: str) -> Callable[[], DataFrame]:
+        return lambda: with_scope(SECTIONS[name](shared))
+
     try:
-        version = store.publish(sections({**tables, "diary": diary}))
+        version = store.publish({name: section(name) for name in SECTIONS})
     finally:
         diary.unpersist()
     return store.manifest(version)
@@ -183,10 +206,14 @@ def refresh_report(tables: Tables, changed_users: DataFrame, store: ReportStore)
     """
     current = store.current_version()
     users = changed_users.select(USER).distinct()
-    fresh = sections(restrict_users(tables, users))
-    parts = {}
-    for name, df in fresh.items():
-        kept = store.read(name, current).join(users, USER, "left_anti")
-        parts[name] = kept.unionByName(df.select(*kept.columns))
-    version = store.publish(parts)
+    restricted = restrict_users(tables, users)
+
+    def refreshed(name: str) -> Callable[[], DataFrame]:
+        def build() -> DataFrame:
+            kept = store.read(name, current).join(users, USER, "left_anti")
+            fresh = with_scope(SECTIONS[name](restricted))
+            return kept.unionByName(fresh.select(*kept.columns))
+        return build
+
+    version = store.publish({name: refreshed(name) for name in SECTIONS})
     return store.manifest(version)
