@@ -7,6 +7,12 @@ attempt, so nothing is ever deleted and readers see each key once: the
 current value of a key is its row from the latest batch (and latest attempt)
 that wrote it.  Files of an interrupted write stay in Spark's hidden
 temporary folder and are never read.
+
+Every ``compact_every`` batches the current rows are also written as a
+snapshot (``<path>/_snapshots/upto=<n>/attempt=<t>/``); readers start from
+the latest complete snapshot and add only the batches after it, so a read
+costs one snapshot plus at most ``compact_every`` small batches however long
+the stream has run.
 """
 
 from __future__ import annotations
@@ -18,40 +24,87 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+# Batches between two snapshots of a versioned table.
+COMPACT_EVERY = 10
+
 
 class BatchVersionedTable:
     """Rows keyed by ``keys``, versioned by micro-batch id."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType,
+                 compact_every: int = COMPACT_EVERY):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
+        self.compact_every = compact_every
+
+    # Writing
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Record the rows a batch changed (replacing that batch's earlier attempt)."""
+        """Record the rows a batch changed, and snapshot every ``compact_every`` batches."""
         attempt = time.time_ns()
         (rows.select(*self.schema.fieldNames())
          .write.parquet(f"{self.path}/batch_id={batch_id}/attempt={attempt}"))
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(batch_id)
+
+    def compact(self, upto_batch: int) -> None:
+        """Write the current rows as of ``upto_batch`` as a snapshot."""
+        snapshot = self.current(before_batch=upto_batch + 1)
+        snapshot.write.parquet(f"{self.path}/_snapshots/upto={upto_batch}/attempt={time.time_ns()}")
+
+    # Reading
+
+    def _fs(self):
+        jvm = self.spark._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path)
+        return jvm, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        jvm, fs = self._fs()
+        return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(self.path)))
 
-    def _versions(self) -> DataFrame:
+    def _latest_snapshot(self, before_batch: int | None) -> tuple[int, str] | None:
+        """The newest complete snapshot below ``before_batch``: (upto, folder)."""
+        jvm, fs = self._fs()
+        root = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_snapshots")
+        if not fs.exists(root):
+            return None
+        best = None
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if not name.startswith("upto="):
+                continue
+            upto = int(name.split("=", 1)[1])
+            if before_batch is not None and upto >= before_batch:
+                continue
+            done = [a.getPath().toString() for a in fs.listStatus(status.getPath())
+                    if fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))]
+            if done and (best is None or upto > best[0]):
+                best = (upto, sorted(done)[-1])
+        return best
+
+    def _versions(self, before_batch: int | None) -> DataFrame:
         with_batch = StructType(self.schema.fields + [StructField("batch_id", LongType()),
                                                       StructField("attempt", LongType())])
         if not self.exists():
             return self.spark.createDataFrame([], with_batch)
-        return self.spark.read.schema(with_batch).parquet(self.path)
-
-    def exists(self) -> bool:
-        jvm = self.spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return bool(fs.exists(path))
+        versions = self.spark.read.schema(with_batch).parquet(self.path)
+        if before_batch is not None:
+            versions = versions.where(F.col("batch_id") < before_batch)
+        snapshot = self._latest_snapshot(before_batch)
+        if snapshot is None:
+            return versions
+        upto, folder = snapshot
+        base = (self.spark.read.schema(self.schema).parquet(folder)
+                .withColumn("batch_id", F.lit(upto).cast("long"))
+                .withColumn("attempt", F.lit(0).cast("long")))
+        return base.unionByName(versions.where(F.col("batch_id") > upto))
 
     def current(self, before_batch: int | None = None) -> DataFrame:
         """Latest row of every key, optionally as of the batches before ``before_batch``."""
-        versions = self._versions()
-        if before_batch is not None:
-            versions = versions.where(F.col("batch_id") < before_batch)
+        versions = self._versions(before_batch)
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
         latest = (versions.groupBy(*self.keys)
                   .agg(F.max_by(F.struct(*values), F.struct("batch_id", "attempt")).alias("_v")))
