@@ -58,11 +58,15 @@ def _watch_count(film_total: str) -> F.Column:
 def flag_rewatches(diary: DataFrame) -> DataFrame:
     """Every dated entry with its film's lifetime dated count and rewatch flag.
 
-    The count is a window over (member, film), so each window partition is
-    one film of one member.
+    Counts per (member, film) are a partial-then-final aggregation and are
+    joined back to the entries.  Unlike a window, the join lets adaptive
+    execution split a very large (member, film) group across tasks, while
+    the count side holds one row per key.
     """
-    w = Window.partitionBy(USER, *FILM)
-    rows = dated(diary).withColumn("_total", F.count(F.lit(1)).over(w))
+    entries = dated(diary)
+    counts = (_known_film(entries).groupBy(USER, *FILM)
+              .agg(F.count(F.lit(1)).alias("_total")))
+    rows = entries.join(counts, [USER, *FILM], "left")
     wc = _watch_count("_total")
     return rows.select(USER, "logged_at", "name", "year", "watched_date", "rating",
                        wc.cast("bigint").alias("watch_count"),
