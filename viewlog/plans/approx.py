@@ -1,8 +1,12 @@
 """Approximate analyses with stated error bounds.
 
 * distinct films per member and active members per month use Spark's
-  HyperLogLog++ (``approx_count_distinct``) with a 1% relative standard
-  deviation, so the 5% bound is five standard errors away;
+  HyperLogLog++ (``approx_count_distinct``).  Per month (few groups) the
+  relative standard deviation is 1%, so the 5% bound is five standard
+  errors away.  Per member (very many groups, each holding a sketch buffer
+  in the map-side aggregation) it is 2%: a quarter of the buffer memory,
+  with 5% still 2.5 standard errors away (about 99% of members) and 20%
+  ten standard errors away;
 * the most logged films use a mergeable frequent-items summary whose count
   error is at most ``N / capacity``; ``capacity`` is chosen from the
   allowed error fraction.
@@ -20,11 +24,12 @@ from viewlog.operators.heavy_hitters import approximate_counts
 from viewlog.operators.topk import global_top_k
 from viewlog.plans.base import USER, dated
 
-# Relative standard deviation of the HyperLogLog++ estimates.
-DISTINCT_RSD = 0.01
+# Relative standard deviations of the HyperLogLog++ estimates.
+MONTHLY_RSD = 0.01
+PER_MEMBER_RSD = 0.02
 
 
-def approx_distinct_films_by_user(diary: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_films_by_user(diary: DataFrame, rsd: float = PER_MEMBER_RSD) -> DataFrame:
     """Estimated distinct (name, year) films per member (a null year is its own value)."""
     rows = dated(diary).where(F.col("name").isNotNull())
     return (rows.groupBy(USER)
@@ -32,7 +37,7 @@ def approx_distinct_films_by_user(diary: DataFrame, rsd: float = DISTINCT_RSD) -
                  .alias("films_estimate")))
 
 
-def approx_monthly_active_users(diary: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_monthly_active_users(diary: DataFrame, rsd: float = MONTHLY_RSD) -> DataFrame:
     """Estimated distinct members with a dated viewing per calendar month."""
     return (dated(diary).groupBy(month_bucket("watched_date").alias("month"))
             .agg(F.approx_count_distinct(USER, rsd).cast("bigint").alias("active_users_estimate")))
