@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tests.builders import d, diary, film_list, ratings, rows_of
+from tests.builders import diary, film_list, ratings, rows_of
 from viewlog.plans import activity, library, ratings as rt, rewatch, summary
 
 

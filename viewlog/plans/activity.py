@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from viewlog.functions.exprs import (
     ALL_TIME, iso_week, month_abbrev, month_bucket, short_date_label, watch_year, weekday_index,
-    weekday_name,
+    weekday_name, year_scope,
 )
 from viewlog.operators.densify import densify, spine
 from viewlog.plans.base import SCOPE, UK, USER, dated, scope_bounds, scoped_daily, year_daily
@@ -27,7 +27,7 @@ def films_per_year(diary: DataFrame, named_only: bool = False) -> DataFrame:
 
 def _year_scope_counts(diary: DataFrame, bucket_name: str, bucket) -> DataFrame:
     return (dated(diary)
-            .groupBy(USER, watch_year("watched_date").cast("string").alias(SCOPE),
+            .groupBy(USER, year_scope("watched_date").alias(SCOPE),
                      bucket.alias(bucket_name))
             .agg(F.count(F.lit(1)).alias("films")))
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlog.functions.exprs import watch_year
+from viewlog.functions.exprs import ALL_TIME, watch_year, year_scope
 from viewlog.operators.scopes import with_scopes
 
 USER = "user_id"
@@ -52,7 +52,7 @@ def daily_with_undated(diary: DataFrame) -> DataFrame:
 def scoped_days_with_undated(days: DataFrame) -> DataFrame:
     """Daily rows under their scopes; undated rows fall under all time only."""
     return days.withColumn(SCOPE, F.explode(F.array_compact(
-        F.array(F.lit("all-time"), watch_year("watched_date").cast("string")))))
+        F.array(F.lit(ALL_TIME), year_scope("watched_date")))))
 
 
 def scoped_daily(diary: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def scoped_daily(diary: DataFrame) -> DataFrame:
 
 def year_daily(diary: DataFrame) -> DataFrame:
     """:func:`daily` rows under their year scope only."""
-    return daily(diary).withColumn(SCOPE, watch_year("watched_date").cast("string"))
+    return daily(diary).withColumn(SCOPE, year_scope("watched_date"))
 
 
 def scope_bounds(days: DataFrame) -> DataFrame:
@@ -73,8 +73,8 @@ def scope_bounds(days: DataFrame) -> DataFrame:
     """
     return (days.groupBy(*UK)
             .agg(F.min("watched_date").alias("first_day"), F.max("watched_date").alias("last_day"))
-            .withColumn("lo", F.when(F.col(SCOPE) == "all-time", F.col("first_day"))
+            .withColumn("lo", F.when(F.col(SCOPE) == ALL_TIME, F.col("first_day"))
                         .otherwise(F.make_date(F.col(SCOPE).cast("int"), F.lit(1), F.lit(1))))
-            .withColumn("hi", F.when(F.col(SCOPE) == "all-time", F.col("last_day"))
+            .withColumn("hi", F.when(F.col(SCOPE) == ALL_TIME, F.col("last_day"))
                         .otherwise(F.make_date(F.col(SCOPE).cast("int"), F.lit(12), F.lit(31))))
             .select(*UK, "lo", "hi"))

@@ -17,7 +17,7 @@ from viewlog.functions.exprs import (
     star_type, watch_year,
 )
 from viewlog.operators.densify import densify
-from viewlog.operators.scopes import with_scopes
+from viewlog.operators.scopes import roll_up_years
 from viewlog.operators.share import share_of_total
 from viewlog.operators.topk import top_k_per_group
 from viewlog.plans.base import SCOPE, UK, USER, rated as rated_diary
@@ -97,8 +97,7 @@ def avg_rating_by_month(diary: DataFrame, min_films: int = 3) -> DataFrame:
               .groupBy(USER, watch_year("watched_date").alias("_y"),
                        F.month("watched_date").alias("month"))
               .agg(F.sum("rating").alias("_s"), F.count(F.lit(1)).alias("films")))
-    scoped = (with_scopes(yearly, "_y", SCOPE).groupBy(*UK, "month")
-              .agg(F.sum("_s").alias("_s"), F.sum("films").alias("films")))
+    scoped = roll_up_years(yearly, [USER, "month"], "_y", ["_s", "films"], SCOPE)
     return (scoped.where(F.col("films") >= min_films)
             .select(*UK, "month", month_abbrev("month").alias("month_name"),
                     (F.col("_s") / F.col("films")).alias("avg_rating"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlog.functions.exprs import film_label, month_abbrev, percent, watch_year
-from viewlog.operators.scopes import with_scopes
+from viewlog.operators.scopes import roll_up_years
 from viewlog.operators.topk import top_k_per_group
 from viewlog.plans.base import SCOPE, UK, USER, dated
 
@@ -40,8 +40,8 @@ def most_rewatched(diary: DataFrame, k: int = 15, include_undated: bool = False)
         yearly = (_known_film(dated(diary))
                   .groupBy(USER, watch_year("watched_date").alias("_y"), *FILM)
                   .agg(F.count(F.lit(1)).alias("watches")))
-        counts = (with_scopes(yearly, "_y", SCOPE).groupBy(*UK, *FILM)
-                  .agg(F.sum("watches").alias("watches")).where(F.col("watches") > 1))
+        counts = (roll_up_years(yearly, [USER, *FILM], "_y", ["watches"], SCOPE)
+                  .where(F.col("watches") > 1))
         ranked = top_k_per_group(counts, UK, order, k)
         keys = UK
     return ranked.select(*keys, F.col("rank").cast("int").alias("rank"), "name",
