@@ -29,7 +29,7 @@ def main() -> None:
     parser.add_argument("--master", default=None)
     parser.add_argument("--shuffle-partitions", type=int, default=200)
     args = parser.parse_args()
-    spark = build_session(args.master or "local[*]", args.shuffle_partitions)
+    spark = build_session(args.master, args.shuffle_partitions)
     result = getattr(jobs, args.analysis)(spark, args.tables)
     result.write.parquet(args.output)
 

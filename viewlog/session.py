@@ -19,10 +19,17 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int = 200,
                   app_name: str = "viewlog", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings above."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with the settings above.
+
+    ``master`` is left to ``spark-submit`` (or Spark's local default) unless
+    given.  Size ``shuffle_partitions`` to the cluster: adaptive execution
+    coalesces small partitions but does not split large ones.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
