@@ -11,14 +11,21 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import DataFrame
+
 from viewlog import jobs
 from viewlog.session import build_session
 
 
 def available() -> list[str]:
-    return sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
-                  if f.__module__ == jobs.__name__ and list(inspect.signature(f).parameters)[:2]
-                  == ["spark", "root"])
+    """Jobs of (spark, root) that return one DataFrame."""
+    names = []
+    for name, f in inspect.getmembers(jobs, inspect.isfunction):
+        sig = inspect.signature(f)
+        if (f.__module__ == jobs.__name__ and list(sig.parameters)[:2] == ["spark", "root"]
+                and sig.return_annotation in ("DataFrame", DataFrame)):
+            names.append(name)
+    return sorted(names)
 
 
 def main() -> None:
