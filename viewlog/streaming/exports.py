@@ -67,11 +67,16 @@ class ExportState:
         """Split rows of the uploads the registry holds as current."""
         ids = self.registry.current().select("upload_id")
         rows = self.spark.read.parquet(self.splits_path)
-        latest = Window.partitionBy("upload_id")
-        return (rows.withColumn("_b", F.max(F.struct("batch_id", "attempt")).over(latest))
-                .where(F.struct("batch_id", "attempt") == F.col("_b"))
-                .drop("batch_id", "attempt", "_b")
-                .join(ids, "upload_id", "left_semi"))
+        # One write per upload is kept (a replayed batch writes it again);
+        # the choice is made on the small set of (upload, write) pairs.
+        latest = (rows.select("upload_id", "batch_id", "attempt").distinct()
+                  .groupBy("upload_id")
+                  .agg(F.max(F.struct("batch_id", "attempt")).alias("_w"))
+                  .select("upload_id", F.col("_w.batch_id").alias("batch_id"),
+                          F.col("_w.attempt").alias("attempt"))
+                  .join(ids, "upload_id", "left_semi"))
+        return (rows.join(latest, ["upload_id", "batch_id", "attempt"], "left_semi")
+                .drop("batch_id", "attempt"))
 
     def merged(self, tables: dict[str, DataFrame]) -> DataFrame:
         """The four film tables merged with the current uploads (merged layout)."""
