@@ -52,3 +52,30 @@ def test_refresh_equals_rebuild_on_merged_tables(spark, sf0001, tmp_path):
               "watched": exports.merged_table(merged, "watched_films"),
               "watchlist": exports.merged_table(merged, "watchlist_entries")}
     assert _rows(refreshed) == _rows(report.build_report(tables))
+
+
+def test_deltas_rewrite_only_refreshed_members(spark, sf0001, tmp_path):
+    tables = jobs.report_tables(spark, sf0001)
+    store = report.ReportStore(spark, str(tmp_path / f"store-{uuid.uuid4().hex}"))
+    report.write_report(tables, store)
+    users = [r["user_id"] for r in tables["diary"].select("user_id").distinct()
+             .orderBy("user_id").limit(3).collect()]
+    # Member 0 loses every dated entry (their year scopes must disappear).
+    changed = {**tables, "diary": tables["diary"].where(
+        (F.col("user_id") != users[0]) | F.col("watched_date").isNull())}
+    first = spark.createDataFrame([(users[0],), (users[1],)], "user_id bigint")
+    report.refresh_report(changed, first, store)
+    # A second refresh of another member, with their watchlist emptied.
+    changed2 = {**changed, "watchlist": changed["watchlist"].where(F.col("user_id") != users[2])}
+    second = spark.createDataFrame([(users[2],)], "user_id bigint")
+    after = report.refresh_report(changed2, second, store)
+    assert _rows(after) == _rows(report.build_report(changed2))
+    version = store.current_version()
+    layers = store.deltas(version)
+    assert len(layers) == 2
+    delta_users = {r["user_id"] for r in spark.read.parquet(
+        f"{store.root}/v{version}/delta-{layers[0]}/films_per_day").select("user_id").collect()}
+    assert delta_users <= {users[0], users[1]}
+    store.compact()
+    assert store.deltas(store.current_version()) == []
+    assert _rows(store.manifest()) == _rows(report.build_report(changed2))

@@ -10,12 +10,14 @@ are written, so a stopped run never leaves a half-written report current.
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from viewlog.functions.exprs import ALL_TIME
 from viewlog.plans import activity, library, ratings as rt, rewatch, summary
@@ -112,12 +114,21 @@ def restrict_users(tables: Tables, users: DataFrame) -> Tables:
 
 
 class ReportStore:
-    """Versioned report tables under one root folder.
-
-    ``<root>/v<version>/<section>/scope=<scope>/`` holds a version's tables;
-    ``<root>/v<version>/_complete`` is written last and names the version.
-    The current report is the latest complete version.  Earlier versions
-    are left in place, so readers of an older version are never disturbed.
+    """Versioned report tables under one root folder, refreshed by deltas.
+
+    ``<root>/v<version>/<section>/scope=<scope>/`` holds a version's base
+    tables; ``<root>/v<version>/_complete`` is written last and names the
+    version.  The current version is the latest complete one.
+
+    A refresh adds a delta layer to the current version:
+    ``<root>/v<version>/delta-<t>/`` holds, for every section, only the rows
+    of the refreshed members, plus ``_members`` (who was refreshed, even if
+    a member now has no rows in a section) and a ``_complete`` mark written
+    last.  Reading a section takes the base rows of members never refreshed
+    and, for each refreshed member, the rows of their latest complete delta.
+    Nothing is rewritten or deleted: an interrupted refresh leaves an
+    incomplete delta that readers ignore, and :meth:`compact` folds the
+    deltas into a new base version.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -127,52 +138,116 @@ class ReportStore:
     def _version_path(self, version: str) -> str:
         return f"{self.root}/v{version}"
 
-    def current_version(self) -> str | None:
+    def _marks(self, pattern: str) -> list[str]:
         try:
-            marks = self.spark.read.text(f"{self.root}/v*/_complete")
-        except Exception:  # no complete version yet
-            return None
-        row = marks.agg(F.max("value").alias("v")).first()
-        return row["v"] if row else None
+            marks = self.spark.read.text(pattern)
+        except Exception:  # nothing complete yet
+            return []
+        return sorted(r["value"] for r in marks.distinct().collect())
 
-    def section_path(self, section: str, version: str | None = None) -> str:
+    def current_version(self) -> str | None:
+        versions = self._marks(f"{self.root}/v*/_complete")
+        return versions[-1] if versions else None
+
+    def deltas(self, version: str) -> list[str]:
+        """Complete delta layers of a version, oldest first."""
+        return self._marks(f"{self._version_path(version)}/delta-*/_complete")
+
+    def _require(self, version: str | None) -> str:
         version = version or self.current_version()
         if version is None:
             raise FileNotFoundError(f"no complete report under {self.root}")
-        return f"{self._version_path(version)}/{section}"
+        return version
+
+    def section_path(self, section: str, version: str | None = None) -> str:
+        return f"{self._version_path(self._require(version))}/{section}"
+
+    def _read_table(self, path: str) -> DataFrame:
+        """A written section table, with the schema stored beside it.
+
+        The stored schema makes an empty table readable and keeps ``scope``
+        text (partition values would otherwise be typed by inference).
+        """
+        stored = self.spark.read.text(f"{path}/_schema").first()["value"]
+        fields = [f for f in StructType.fromJson(json.loads(stored)).fields if f.name != "scope"]
+        schema = StructType(fields + [StructField("scope", StringType())])
+        return self.spark.read.schema(schema).parquet(path)
 
     def read(self, section: str, version: str | None = None) -> DataFrame:
-        """A section table; ``scope`` is read back as text (partition values are untyped)."""
-        df = self.spark.read.parquet(self.section_path(section, version))
-        return df.withColumn("scope", F.col("scope").cast("string"))
+        """A section as it stands: base rows overlaid with the deltas.
+
+        ``scope`` is read back as text (partition values are untyped).
+        """
+        version = self._require(version)
+        base = self._read_table(self.section_path(section, version))
+        layers = self.deltas(version)
+        if not layers:
+            return base
+        vpath = self._version_path(version)
+        members = None
+        rows = None
+        for i, layer in enumerate(layers):
+            m = self.spark.read.parquet(f"{vpath}/delta-{layer}/_members") \
+                .select(USER, F.lit(i).alias("_layer"))
+            r = self._read_table(f"{vpath}/delta-{layer}/{section}").withColumn("_layer", F.lit(i))
+            members = m if members is None else members.unionByName(m)
+            rows = r if rows is None else rows.unionByName(r)
+        owner = members.groupBy(USER).agg(F.max("_layer").alias("_layer"))
+        kept = base.join(owner.select(USER), USER, "left_anti")
+        fresh = rows.join(owner, [USER, "_layer"], "left_semi").drop("_layer")
+        return kept.unionByName(fresh.select(*kept.columns))
+
+    def _write_all(self, base: str, parts: dict[str, DataFrame | Callable[[], DataFrame]],
+                   parallel_jobs: int) -> None:
+        def write(item) -> None:
+            name, part = item
+            df = part() if callable(part) else part
+            df.write.partitionBy("scope").parquet(f"{base}/{name}")
+            (self.spark.createDataFrame([(df.schema.json(),)], "value string")
+             .coalesce(1).write.text(f"{base}/{name}/_schema"))
+
+        with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+            list(pool.map(write, parts.items()))
+
+    def _mark_complete(self, folder: str, value: str) -> None:
+        (self.spark.createDataFrame([(value,)], "value string")
+         .coalesce(1).write.text(f"{folder}/_complete"))
 
     def publish(self, parts: dict[str, DataFrame | Callable[[], DataFrame]],
                 parallel_jobs: int = PARALLEL_WRITES) -> str:
-        """Write every section as a new version, then mark it complete.
+        """Write every section as a new base version, then mark it complete.
 
         A part is a DataFrame or a function building one.  Sections are
         planned and written by up to ``parallel_jobs`` concurrent Spark jobs:
         most sections are small, and running their jobs side by side keeps
         the executors busy instead of waiting on one small job at a time.
-        The completion mark is written only after every section succeeded.
         """
         version = f"{time.time_ns():020d}"
         base = self._version_path(version)
-
-        def write(item) -> None:
-            name, part = item
-            df = part() if callable(part) else part
-            df.write.partitionBy("scope").parquet(f"{base}/{name}")
-
-        with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
-            list(pool.map(write, parts.items()))
-        (self.spark.createDataFrame([(version,)], "value string")
-         .coalesce(1).write.text(f"{base}/_complete"))
+        self._write_all(base, parts, parallel_jobs)
+        self._mark_complete(base, version)
         return version
 
+    def publish_delta(self, parts: dict[str, DataFrame | Callable[[], DataFrame]],
+                      members: DataFrame, parallel_jobs: int = PARALLEL_WRITES) -> str:
+        """Add a delta layer with the given members' fresh rows to the current version."""
+        version = self._require(None)
+        layer = f"{time.time_ns():020d}"
+        folder = f"{self._version_path(version)}/delta-{layer}"
+        members.select(USER).distinct().write.parquet(f"{folder}/_members")
+        self._write_all(folder, parts, parallel_jobs)
+        self._mark_complete(folder, layer)
+        return layer
+
+    def compact(self, parallel_jobs: int = PARALLEL_WRITES) -> str:
+        """Fold the current version's deltas into a new base version."""
+        version = self._require(None)
+        return self.publish({name: (lambda n=name: self.read(n, version)) for name in SECTIONS},
+                            parallel_jobs)
+
     def manifest(self, version: str | None = None) -> DataFrame:
         """Row counts per section and scope, read back from the written files."""
-        version = version or self.current_version()
+        version = self._require(version)
         return manifest({name: self.read(name, version) for name in SECTIONS})
 
 
@@ -196,24 +271,19 @@ def write_report(tables: Tables, store: ReportStore) -> DataFrame:
 
 
 def refresh_report(tables: Tables, changed_users: DataFrame, store: ReportStore) -> DataFrame:
-    """Recompute the sections of ``changed_users`` only and publish the refreshed report.
+    """Recompute the sections of ``changed_users`` only and add them as a delta.
 
     Fresh rows are computed from the tables cut down to the changed
-    members; every other member's rows are carried over from the current
-    version.  The result is a new complete version, so rerunning after a
-    stop starts again from the same current version and gives the same
-    report.
+    members, and only those rows are written (with the list of members, so
+    scopes a member no longer has disappear).  Every other member's rows
+    stay as written.  Returns the manifest of the report as it now stands,
+    read back from the files.
     """
-    current = store.current_version()
     users = changed_users.select(USER).distinct()
     restricted = restrict_users(tables, users)
 
-    def refreshed(name: str) -> Callable[[], DataFrame]:
-        def build() -> DataFrame:
-            kept = store.read(name, current).join(users, USER, "left_anti")
-            fresh = with_scope(SECTIONS[name](restricted))
-            return kept.unionByName(fresh.select(*kept.columns))
-        return build
+    def fresh(name: str) -> Callable[[], DataFrame]:
+        return lambda: with_scope(SECTIONS[name](restricted))
 
-    version = store.publish({name: refreshed(name) for name in SECTIONS})
-    return store.manifest(version)
+    store.publish_delta({name: fresh(name) for name in SECTIONS}, users)
+    return store.manifest()
