@@ -14,6 +14,7 @@ from viewlog.functions.exprs import (
     short_date_label, watch_year, week_sunday,
 )
 from viewlog.operators.runs import longest_run
+from viewlog.operators.scopes import roll_up_years
 from viewlog.plans.base import (
     SCOPE, UK, USER, daily_with_undated, dated, scoped_daily, scoped_days_with_undated,
 )
@@ -46,15 +47,26 @@ def ratings_in_year(ratings: DataFrame, diary: DataFrame) -> DataFrame:
                     decade_label("year").alias("decade")))
 
 
+def _yearly(diary: DataFrame) -> DataFrame:
+    """Dated entries, rating sum and rated entries per member and watch year, rolled up
+    to year scopes plus all time (one shuffled row per member-year)."""
+    per_year = (dated(diary)
+                .groupBy(USER, watch_year("watched_date").alias("_y"))
+                .agg(F.count(F.lit(1)).alias("entries"), F.sum("rating").alias("rating_sum"),
+                     F.count("rating").alias("rated")))
+    return roll_up_years(per_year, [USER], "_y", ["entries", "rating_sum", "rated"], SCOPE)
+
+
 def films_logged(diary: DataFrame) -> DataFrame:
     """Dated entries per member and scope, repeats and unnamed entries included."""
-    return (scoped_daily(diary).groupBy(*UK).agg(F.sum("entries").alias("films")))
+    return _yearly(diary).select(*UK, F.col("entries").cast("bigint").alias("films"))
 
 
 def avg_rating(diary: DataFrame) -> DataFrame:
     """Mean rating of the dated entries per scope, 2 decimals; null when none is rated."""
-    return (scoped_daily(diary).groupBy(*UK)
-            .agg(round_half_even(F.sum("rating_sum") / F.sum("rated"), 2).alias("avg_rating")))
+    return _yearly(diary).select(
+        *UK, round_half_even(F.try_divide(F.col("rating_sum"), F.col("rated")), 2)
+        .alias("avg_rating"))
 
 
 def multi_film_days(diary: DataFrame, min_films: int = 2) -> DataFrame:
