@@ -30,3 +30,13 @@ def test_windows_are_partitioned(spark, sf0001):
     for job in (jobs.milestones, jobs.longest_day_streak, jobs.most_rewatched, jobs.flag_rewatches):
         plan = _plan(job(spark, sf0001))
         assert "SinglePartition" not in plan, job.__name__
+
+
+def test_calendar_is_generated_after_the_last_shuffle(spark, sf0001):
+    plan = _plan(jobs.activity_calendar(spark, sf0001))
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "Join" not in plan
+
+
+def test_rewatch_flags_avoid_a_window_over_entries(spark, sf0001):
+    assert "Window" not in _plan(jobs.flag_rewatches(spark, sf0001))
