@@ -134,6 +134,7 @@ class ReportStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._schemas: dict[str, str] = {}
 
     def _version_path(self, version: str) -> str:
         return f"{self.root}/v{version}"
@@ -168,7 +169,10 @@ class ReportStore:
         The stored schema makes an empty table readable and keeps ``scope``
         text (partition values would otherwise be typed by inference).
         """
-        stored = self.spark.read.text(f"{path}/_schema").first()["value"]
+        stored = self._schemas.get(path)
+        if stored is None:
+            stored = self.spark.read.text(f"{path}/_schema").first()["value"]
+            self._schemas[path] = stored
         fields = [f for f in StructType.fromJson(json.loads(stored)).fields if f.name != "scope"]
         schema = StructType(fields + [StructField("scope", StringType())])
         return self.spark.read.schema(schema).parquet(path)
@@ -205,6 +209,7 @@ class ReportStore:
             df.write.partitionBy("scope").parquet(f"{base}/{name}")
             (self.spark.createDataFrame([(df.schema.json(),)], "value string")
              .coalesce(1).write.text(f"{base}/{name}/_schema"))
+            self._schemas[f"{base}/{name}"] = df.schema.json()
 
         with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
             list(pool.map(write, parts.items()))
