@@ -79,3 +79,7 @@ def test_deltas_rewrite_only_refreshed_members(spark, sf0001, tmp_path):
     store.compact()
     assert store.deltas(store.current_version()) == []
     assert _rows(store.manifest()) == _rows(report.build_report(changed2))
+    # With a limit of one delta, a refresh compacts right away.
+    again = report.refresh_report(changed2, second, store, compact_after=1)
+    assert store.deltas(store.current_version()) == []
+    assert _rows(again) == _rows(report.build_report(changed2))

@@ -64,6 +64,9 @@ MANIFEST_SCHEMA = "section string, scope string, rows bigint"
 # Section tables written at the same time by one publish.
 PARALLEL_WRITES = 6
 
+# Refresh deltas a report version collects before they are compacted.
+COMPACT_AFTER_DELTAS = 8
+
 
 def _rated(t: Tables) -> DataFrame:
     return t["diary"].where(F.col("watched_date").isNotNull())
@@ -275,14 +278,17 @@ def write_report(tables: Tables, store: ReportStore) -> DataFrame:
     return store.manifest(version)
 
 
-def refresh_report(tables: Tables, changed_users: DataFrame, store: ReportStore) -> DataFrame:
+def refresh_report(tables: Tables, changed_users: DataFrame, store: ReportStore,
+                   compact_after: int = COMPACT_AFTER_DELTAS) -> DataFrame:
     """Recompute the sections of ``changed_users`` only and add them as a delta.
 
     Fresh rows are computed from the tables cut down to the changed
     members, and only those rows are written (with the list of members, so
     scopes a member no longer has disappear).  Every other member's rows
-    stay as written.  Returns the manifest of the report as it now stands,
-    read back from the files.
+    stay as written.  Once the current version holds ``compact_after``
+    deltas they are folded into a new base version, which keeps reads
+    bounded.  Returns the manifest of the report as it now stands, read
+    back from the files.
     """
     users = changed_users.select(USER).distinct()
     restricted = restrict_users(tables, users)
@@ -291,4 +297,6 @@ def refresh_report(tables: Tables, changed_users: DataFrame, store: ReportStore)
         return lambda: with_scope(SECTIONS[name](restricted))
 
     store.publish_delta({name: fresh(name) for name in SECTIONS}, users)
+    if compact_after and len(store.deltas(store.current_version())) >= compact_after:
+        store.compact()
     return store.manifest()
