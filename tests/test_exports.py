@@ -45,7 +45,7 @@ def test_parse_keeps_titles_and_nulls_bad_cells(spark):
     assert [(r["upload_id"], r["bad_records"], r["first_bad_row"]) for r in bad] == [(2, 2, 1)]
 
 
-def _reference_parse(content: str):
+def _independent_parse(content: str):
     """Independent parse of one export with the csv module (for comparison)."""
     recs = [r for r in csv.reader(io.StringIO(content, newline="")) if r]
     header = [h.strip().lower().replace(" ", "_") for h in recs[0]]
@@ -62,11 +62,11 @@ def _reference_parse(content: str):
     return out, bad
 
 
-def test_parse_matches_reference_parser(spark, sf001):
+def test_parse_matches_independent_parser(spark, sf001):
     up = src.uploads(spark, sf001)
     expected, rejected = set(), set()
     for r in up.collect():
-        rows, bad = _reference_parse(r["content"])
+        rows, bad = _independent_parse(r["content"])
         if bad:
             rejected.add(r["upload_id"])
         else:
