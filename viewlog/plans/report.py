@@ -259,13 +259,17 @@ class ReportStore:
         return manifest({name: self.read(name, version) for name in SECTIONS})
 
 
-def write_report(tables: Tables, store: ReportStore) -> DataFrame:
+def write_report(tables: Tables, store: ReportStore, persist_diary: bool = False) -> DataFrame:
     """Publish every section (a new complete version) and return its manifest read back.
 
-    The cleaned diary columns are persisted for the duration of the write,
-    so the sections share one scan of the diary.
+    By default each section scans only the diary columns it needs (most
+    read two or three), which is what scales.  ``persist_diary`` caches the
+    diary's report columns for the duration instead, which pays off when the
+    diary fits comfortably in executor memory.
     """
-    diary = tables["diary"].select(USER, "name", "year", "watched_date", "rating").persist()
+    diary = tables["diary"].select(USER, "name", "year", "watched_date", "rating")
+    if persist_diary:
+        diary = diary.persist()
     shared = {**tables, "diary": diary}
 
     def section(name: str) -> Callable[[], DataFrame]:
@@ -274,7 +278,8 @@ def write_report(tables: Tables, store: ReportStore) -> DataFrame:
     try:
         version = store.publish({name: section(name) for name in SECTIONS})
     finally:
-        diary.unpersist()
+        if persist_diary:
+            diary.unpersist()
     return store.manifest(version)
 
 
