@@ -34,8 +34,12 @@ SENTENCE = re.compile(r"[^.!?\n]+[.!?\n]*")
 
 
 def features_of(words: set[bytes]) -> set[bytes]:
-    """The words and the beginnings of longer words, marked with an asterisk."""
-    return words.union(*({w[:n] + b"*" for w in words if len(w) > n} for n in PREFIXES))
+    """The words, the beginnings of longer words (``*``) and those that several words share (``+``)."""
+    starts = [w[:n] for w in words for n in PREFIXES if len(w) > n]
+    once, several = set(), set()
+    for start in starts:
+        (several if start in once else once).add(start)
+    return words.union([s + b"*" for s in once], [s + b"+" for s in several])
 
 
 def swapped(text: str | None) -> set[bytes] | None:
@@ -85,8 +89,8 @@ def feature_rows(sample: DataFrame) -> DataFrame:
     return sample.mapInArrow(scan, "label double, features array<binary>, swapped array<binary>")
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", training_rows: int = 30_000,
-                 feature_count: int = 20_000, least_texts: int = 3, fairness: float = 1.0,
+def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", training_rows: int = 20_000,
+                 feature_count: int = 3_000, least_texts: int = 3, fairness: float = 1.0,
                  id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
     """Fit on at most ``training_rows`` labelled documents, chosen by hash.
 
@@ -138,7 +142,7 @@ class Sparse:
 
 
 def fit_weights(own: Sparse, other: Sparse, paired: np.ndarray, labels: np.ndarray, width: int, bias: float,
-                fairness: float, steps: int = 300, rate: float = 0.05, decay: float = 1e-4) -> tuple[np.ndarray, float]:
+                fairness: float, steps: int = 200, rate: float = 0.05, decay: float = 1e-4) -> tuple[np.ndarray, float]:
     """Adam on log loss plus ``fairness`` times the squared score difference of paired rows."""
     weights, mean, square = np.zeros(width + 1), np.zeros(width + 1), np.zeros(width + 1)
     weights[-1] = bias
