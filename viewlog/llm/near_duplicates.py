@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from viewlog.llm.components import connected_components
 from viewlog.llm.shared import mixed, shingle_hashes, stored
@@ -120,50 +119,80 @@ def with_similarity(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .mapInArrow(scan, f"id {id_type}, pivot {id_type}, similarity double"))
 
 
-def bucket_links(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Links that join all texts of a bucket which similar pairs connect.
-
-    ``members`` has a row (``bucket``, ``id``) per text and bucket.  A bucket
-    is never expanded into all its pairs: its members are compared with a few
-    pivots at a time.  A member that is similar to a pivot leaves when, by the
-    triangle inequality of Jaccard distances, no member outside the pivot's
-    neighbours can be similar to it.  Rounds go on, with eight times as many
-    pivots each, until every bucket is settled, so no connection is lost.
+def links_in_block(rows: pa.Table, threshold: float) -> list[tuple[int, int]]:
+    """Positions of similar rows that connect the classes of a block, no more than needed."""
+    classes, sides = rows["class"].to_pylist(), rows["side"].to_numpy()
+    if len(set(classes)) < 2:
+        return []
+    sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows["shingles"]]
+    sizes = np.array([len(s) for s in sets])
+    known, number = np.unique(np.concatenate(sets), return_inverse=True)
+    first = np.concatenate(([0], np.cumsum(sizes)[:-1]))
+    parent = {c: c for c in classes}
+
+    def root(c: int) -> int:
+        while parent[c] != c:
+            parent[c] = c = parent[parent[c]]
+        return c
+
+    links, held = [], np.zeros(len(known), np.int64)
+    for row, own in enumerate(sets):
+        mine = number[first[row]:first[row] + len(own)]
+        held[mine] = 1
+        common = np.add.reduceat(held[number], first)
+        held[mine] = 0
+        similar = common >= threshold * (len(own) + sizes - common)
+        if sides.min() != sides.max():
+            similar &= sides != sides[row]
+        for other in np.flatnonzero(similar[:row]):
+            one, two = root(classes[row]), root(classes[other])
+            if one != two:
+                parent[one] = two
+                links.append((row, int(other)))
+    return links
+
+
+def links_between_classes(members: DataFrame, sets: DataFrame, threshold: float, block: int = 256) -> DataFrame:
+    """Links (``a``, ``b``) that connect the classes of each bucket wherever texts are similar.
+
+    A bucket's members are dealt into blocks, and every two blocks meet in a
+    group of bounded size, so no pair of texts is ever a row and no bucket is
+    whole in one task.
+    """
+    blocks = members.groupBy("bucket").agg(F.ceil(F.count("*") / block).alias("blocks"))
+    side = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    meeting = (members.join(blocks, "bucket").withColumn("side", side)
+               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+               .join(sets, "id")
+               .select("bucket", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"),
+                       "side", "id", "class", "shingles"))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        links = links_in_block(rows, threshold)
+        return pa.table({name: rows["id"].take(pa.array([link[n] for link in links], pa.int64()))
+                         for n, name in enumerate("ab")})
+
+    id_type = members.schema["id"].dataType.simpleString()
+    return meeting.groupBy("bucket", "low", "high").applyInArrow(compare, f"a {id_type}, b {id_type}")
+
+
+def linked_classes(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """``node`` and ``component`` of the texts that similar pairs within buckets connect.
+
+    ``members`` has a row (``bucket``, ``id``) per text and bucket.  First all
+    members of a bucket are compared with its smallest id, which connects most
+    copies.  Only buckets whose other members are still apart are then
+    searched for further links, in blocks.
     """
-    slack = 1 - threshold + 1e-9
-    members = members.withColumn("open", F.lit(True))
-    links, pivots = [], 1
-    while True:
-        order = Window.partitionBy("bucket").orderBy(F.desc("open"), "id")
-        chosen = (members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= pivots)
-                  .select("bucket", F.col("id").alias("pivot")))
-        compared = members.join(chosen, "bucket").where(F.col("id") != F.col("pivot"))
-        pairs = compared.select(F.least("id", "pivot").alias("id"), F.greatest("id", "pivot").alias("pivot")).distinct()
-        similar = stored(with_similarity(pairs, sets), "similarities")
-        links.append(similar.where(F.col("similarity") >= threshold).select("id", "pivot"))
-        both = similar.unionByName(similar.select(F.col("pivot").alias("id"), F.col("id").alias("pivot"), "similarity"))
-        judged = stored(compared.join(both, ["id", "pivot"])
-                        .select("bucket", "id", "pivot", "open", (1 - F.col("similarity")).alias("distance")), "judged")
-        near = F.col("distance") <= slack
-        outside = judged.where(~near).groupBy("bucket", "pivot").agg(F.min("distance").alias("outside"))
-        left = (judged.join(outside, ["bucket", "pivot"], "left")
-                .groupBy("bucket", "id")
-                .agg(F.first("open").alias("was_open"), F.max(near).alias("near"),
-                     F.max(near & (F.col("outside").isNull() | (F.col("outside") - F.col("distance") > slack)))
-                     .alias("settled"))
-                .where(~F.col("settled"))
-                .join(chosen.withColumnRenamed("pivot", "id"), ["bucket", "id"], "left_anti")
-                .select("bucket", "id",
-                        (F.col("was_open") & ~F.col("near") if pivots == 1 else F.col("was_open")).alias("open")))
-        unsettled = left.groupBy("bucket").agg(F.max("open").alias("any"), F.count("*").alias("n"))
-        members = stored(left.join(unsettled.where("any and n > 1").select("bucket"), "bucket", "left_semi"), "members")
-        if members.isEmpty():
-            break
-        pivots *= 8
-    out = links[0]
-    for more in links[1:]:
-        out = out.union(more)
-    return out
+    pivots = members.groupBy("bucket").agg(F.min("id").alias("pivot"))
+    rest = members.join(pivots, "bucket").where(F.col("id") != F.col("pivot"))
+    similar = with_similarity(rest.select("id", "pivot").distinct(), sets).where(F.col("similarity") >= threshold)
+    links = stored(similar.select(F.col("id").alias("a"), F.col("pivot").alias("b")), "links")
+    classes = connected_components(links).withColumnRenamed("node", "id")
+    rest = rest.join(classes, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("class"))
+    apart = rest.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    rest = stored(rest.join(apart.select("bucket"), "bucket", "left_semi"), "members")
+    return connected_components(links.union(links_between_classes(rest, sets, threshold)))
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, bands: int = 24,
@@ -190,8 +219,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, ban
     shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = stored(entries.join(shared, "bucket", "left_semi"), "members")
     chosen = docs.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
-    links = bucket_links(members.select("bucket", "id"), stored(shingle_sets(chosen, width), "shingles"), threshold)
-    classes = connected_components(links.select(F.col("id").alias("a"), F.col("pivot").alias("b")))
+    classes = linked_classes(members, stored(shingle_sets(chosen, width), "shingles"), threshold)
     classed = (texts.join(classes.withColumnRenamed("node", "id"), "id", "left")
                .select("text_key", F.coalesce("component", "id").alias("class_id")))
     return (found.select("id", "text_key").join(classed, "text_key", "left")
