@@ -142,3 +142,15 @@ def test_first_last_and_undated_member(spark):
     assert (lonely["films"], lonely["day_streak"], lonely["week_streak"],
             lonely["multi_film_days"], lonely["avg_rating"]) == (0, 0, 0, 0, None)
     assert (2, "2024") not in header
+
+
+def test_percentages_multiply_before_dividing(spark):
+    """23 of 80 is exactly 28.75 and rounds half to even, to 28.8."""
+    rated = diary(spark, [(1, f"film {i}", 2000, "2024-03-01", 3.5 if i < 23 else 3.0) for i in range(80)])
+    half = {r[1]: r["pct"] for r in rt.half_star_share(rated).collect()}
+    assert sorted(half.values()) == [28.8, 71.2]
+    films = ratings(spark, [(1, f"film {i}", 2026 if i < 23 else 1990, 3.0) for i in range(80)])
+    assert sorted(r["pct"] for r in rt.era_share(films).collect()) == [28.8, 71.2]
+    # 23 entries of one film are rewatches, 57 films are watched once.
+    seen = diary(spark, [(1, "again" if i < 23 else f"film {i}", 2000, "2024-03-01", None) for i in range(80)])
+    assert [r["rewatch_pct"] for r in rewatch.rewatches_by_year(seen).collect()] == [28.8]

@@ -119,3 +119,17 @@ def test_load_exports_from_folder(spark, tmp_path):
         raise AssertionError("a file with year 1999.5 must be rejected")
     skipped = exports.load_exports(spark, str(folder), "diary.csv", on_bad_year="skip")
     assert skipped.count() == 5
+
+
+def test_odd_cells_do_not_stop_other_files(spark):
+    """Made-up uploads: a field longer than the reader's default, a huge year, padded cells."""
+    long_tag = "x" * 140_000
+    files = ["Date,Name,Year,Tags\n2024-01-02,Long,1999," + long_tag + "\n",
+             "Date,Name,Year\n2024-01-02,Huge,99999999999\n",
+             "﻿Date,Name,\tYear\n2024-01-02\t,Tab,\t1999\n", GOOD]
+    split = exports.split_uploads(uploads(spark, files))
+    assert split.where("accepted").count() == 4
+    from viewlog.sources.export_csv import typed_records
+    rows = {r["name"]: r for r in typed_records(split, ["upload_id"]).collect()}
+    assert rows["Long"]["tags"] == long_tag and rows["Huge"]["year"] is None
+    assert rows["Tab"]["year"] == 1999 and rows["Tab"]["date"] == dt.date(2024, 1, 2)

@@ -45,7 +45,7 @@ def test_write_report_round_trip_and_rerun(spark, sf0001, tmp_path):
 def test_refresh_equals_rebuild_on_merged_tables(spark, sf0001, tmp_path):
     base = str(tmp_path / f"refresh-{uuid.uuid4().hex}")
     refreshed = jobs.refresh_report_incremental(spark, sf0001, base)
-    merged = spark.read.parquet(f"{base}/merged")
+    merged = spark.read.parquet(f"{base}/merged-*")
     from viewlog.plans import exports
     tables = {"diary": exports.merged_table(merged, "diary_entries"),
               "ratings": exports.merged_table(merged, "film_ratings"),
@@ -79,7 +79,8 @@ def test_deltas_rewrite_only_refreshed_members(spark, sf0001, tmp_path):
     store.compact()
     assert store.deltas(store.current_version()) == []
     assert _rows(store.manifest()) == _rows(report.build_report(changed2))
-    # With a limit of one delta, a refresh compacts right away.
-    again = report.refresh_report(changed2, second, store, compact_after=1)
-    assert store.deltas(store.current_version()) == []
-    assert _rows(again) == _rows(report.build_report(changed2))
+    # Contents, not only counts, equal a fresh computation after refresh and compaction.
+    for name in ("header_stats", "films_per_month", "half_star_share"):
+        fresh = report.with_scope(report.SECTIONS[name](changed2))
+        stored = store.read(name).select(*fresh.columns)
+        assert stored.exceptAll(fresh).count() == fresh.exceptAll(stored).count() == 0

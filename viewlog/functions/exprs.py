@@ -40,8 +40,11 @@ def round_half_even(c: str | Column, digits: int) -> Column:
 
 
 def percent(part: str | Column, whole: str | Column, digits: int = 1) -> Column:
-    """``part / whole * 100`` rounded half to even; null when ``whole`` is 0."""
-    return round_half_even(F.try_divide(col(part), col(whole)) * F.lit(100.0), digits)
+    """``100 * part / whole`` rounded half to even; null when ``whole`` is 0.
+
+    Multiplying first keeps ties exact: 23 of 80 is 28.75 and becomes 28.8.
+    """
+    return round_half_even(F.try_divide(F.lit(100.0) * col(part), col(whole)), digits)
 
 
 def watch_year(d: str | Column = "watched_date") -> Column:

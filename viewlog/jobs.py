@@ -8,6 +8,8 @@ a fresh folder under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -343,7 +345,8 @@ def refresh_report_incremental(spark: SparkSession, root: str, out: str | None =
     store = report.ReportStore(spark, f"{base}/report")
     report.write_report(report_tables(spark, root), store)
     split = parsed_uploads(spark, root)
-    merged = upsert_latest_exports(spark, root, f"{base}/merged", split)
+    # A stopped run may have left merged tables behind, so each run writes its own.
+    merged = upsert_latest_exports(spark, root, f"{base}/merged-{uuid.uuid4().hex}", split)
     tables = {"diary": exports.merged_table(merged, "diary_entries"),
               "ratings": exports.merged_table(merged, "film_ratings"),
               "watched": exports.merged_table(merged, "watched_films"),

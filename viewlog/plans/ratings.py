@@ -50,7 +50,7 @@ def half_star_share(diary: DataFrame) -> DataFrame:
     counts = (rated_diary(diary).groupBy(USER, star_type("rating").alias("type"))
               .agg(F.count(F.lit(1)).alias("n")))
     return counts.select(USER, "type",
-                         round_half_even(share_of_total("n", [USER]) * 100.0, 1).alias("pct"))
+                         round_half_even(share_of_total("n", [USER], 100.0), 1).alias("pct"))
 
 
 def rating_proportions(rated: DataFrame, min_ratings: int = 10) -> DataFrame:
@@ -185,7 +185,7 @@ def era_share(ratings: DataFrame, as_of_year: int = ERA_AS_OF_YEAR, span: int =
     counts = (ratings.groupBy(USER, era_label("year", as_of_year, span).alias("era"))
               .agg(F.count(F.lit(1)).alias("n")))
     return counts.select(USER, "era",
-                         round_half_even(share_of_total("n", [USER]) * 100.0, 1).alias("pct"))
+                         round_half_even(share_of_total("n", [USER], 100.0), 1).alias("pct"))
 
 
 def avg_rating_by_era(ratings: DataFrame, as_of_year: int = ERA_AS_OF_YEAR,
@@ -213,7 +213,7 @@ WITH r AS (SELECT user_id, CASE WHEN rating % 1 <> 0 THEN 'Half star' ELSE 'Full
            FROM diary_entries WHERE watched_date IS NOT NULL AND rating IS NOT NULL),
      c AS (SELECT user_id, type, COUNT(*) AS n FROM r GROUP BY user_id, type)
 SELECT user_id, type,
-       round_even(n / SUM(n) OVER (PARTITION BY user_id) * 100 * 10, 0) / 10 AS pct
+       round_even(100.0 * n / SUM(n) OVER (PARTITION BY user_id) * 10, 0) / 10 AS pct
 FROM c
 """
 
@@ -327,7 +327,7 @@ _ERA = "CASE WHEN year >= 2021 THEN 'Last 5 years' ELSE '5+ years ago' END"
 ERA_SHARE_SQL = f"""
 WITH c AS (SELECT user_id, {_ERA} AS era, COUNT(*) AS n FROM film_ratings GROUP BY 1, 2)
 SELECT user_id, era,
-       round_even(n / SUM(n) OVER (PARTITION BY user_id) * 100 * 10, 0) / 10 AS pct
+       round_even(100.0 * n / SUM(n) OVER (PARTITION BY user_id) * 10, 0) / 10 AS pct
 FROM c
 """
 

@@ -15,6 +15,7 @@ import time
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -22,6 +23,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from viewlog.functions.exprs import ALL_TIME
 from viewlog.plans import activity, library, ratings as rt, rewatch, summary
 from viewlog.plans.base import USER
+from viewlog.session import scratch_path
 
 Tables = dict[str, DataFrame]
 
@@ -64,9 +66,6 @@ MANIFEST_SCHEMA = "section string, scope string, rows bigint"
 # Section tables written at the same time by one publish.
 PARALLEL_WRITES = 6
 
-# Refresh deltas a report version collects before they are compacted.
-COMPACT_AFTER_DELTAS = 8
-
 
 def _rated(t: Tables) -> DataFrame:
     return t["diary"].where(F.col("watched_date").isNotNull())
@@ -102,13 +101,15 @@ def build_report(tables: Tables) -> DataFrame:
 def build_report_for_year(tables: Tables, year: int = 2025) -> DataFrame:
     """Manifest of one watch year's sections.
 
-    Inputs are not narrowed to the year, because rewatch flags look at
-    every year's entries; the scope filter is applied to each section.
+    The diary is read for that year only, but for ``rewatches_by_month``: its
+    flags look at every year's entries.
     """
     scope = str(year)
-    parts = {name: df.where(F.col("scope") == scope)
-             for name, df in sections(tables, YEAR_SECTIONS).items()}
-    return manifest(parts)
+    days = [F.lit(f"{scope}-{day}").cast("date") for day in ("01-01", "12-31")]
+    narrowed = {**tables, "diary": tables["diary"].where(F.col("watched_date").between(*days))}
+    found = {**sections(narrowed, [s for s in YEAR_SECTIONS if s != "rewatches_by_month"]),
+             **sections(tables, ["rewatches_by_month"])}
+    return manifest({name: found[name].where(F.col("scope") == scope) for name in YEAR_SECTIONS})
 
 
 def restrict_users(tables: Tables, users: DataFrame) -> Tables:
@@ -145,8 +146,10 @@ class ReportStore:
     def _marks(self, pattern: str) -> list[str]:
         try:
             marks = self.spark.read.text(pattern)
-        except Exception:  # nothing complete yet
-            return []
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":  # nothing complete yet
+                return []
+            raise
         return sorted(r["value"] for r in marks.distinct().collect())
 
     def current_version(self) -> str | None:
@@ -283,25 +286,25 @@ def write_report(tables: Tables, store: ReportStore, persist_diary: bool = False
     return store.manifest(version)
 
 
-def refresh_report(tables: Tables, changed_users: DataFrame, store: ReportStore,
-                   compact_after: int = COMPACT_AFTER_DELTAS) -> DataFrame:
+def refresh_report(tables: Tables, changed_users: DataFrame, store: ReportStore) -> DataFrame:
     """Recompute the sections of ``changed_users`` only and add them as a delta.
 
-    Fresh rows are computed from the tables cut down to the changed
-    members, and only those rows are written (with the list of members, so
-    scopes a member no longer has disappear).  Every other member's rows
-    stay as written.  Once the current version holds ``compact_after``
-    deltas they are folded into a new base version, which keeps reads
-    bounded.  Returns the manifest of the report as it now stands, read
+    The changed members' rows are extracted from the tables once and all
+    sections computed from them; only those results are written (with the
+    list of members, so scopes a member no longer has disappear).  Every
+    other member's rows stay as written.  Call :meth:`ReportStore.compact`
+    from time to time to fold the deltas into a new base version.  Returns the manifest of the report as it now stands, read
     back from the files.
     """
     users = changed_users.select(USER).distinct()
-    restricted = restrict_users(tables, users)
+    restricted = {}
+    for name, rows in restrict_users(tables, users).items():
+        path = scratch_path(store.spark, f"changed-{name}")
+        rows.write.parquet(path)
+        restricted[name] = store.spark.read.schema(rows.schema).parquet(path)
 
     def fresh(name: str) -> Callable[[], DataFrame]:
         return lambda: with_scope(SECTIONS[name](restricted))
 
     store.publish_delta({name: fresh(name) for name in SECTIONS}, users)
-    if compact_after and len(store.deltas(store.current_version())) >= compact_after:
-        store.compact()
     return store.manifest()

@@ -165,7 +165,7 @@ WITH {_FLAGGED}
 SELECT user_id, CAST(year(watched_date) AS INTEGER) AS watch_year,
        COUNT(*) FILTER (WHERE is_rewatch) AS rewatches,
        COUNT(*) FILTER (WHERE NOT is_rewatch) AS first_watches, COUNT(*) AS total,
-       round_even(COUNT(*) FILTER (WHERE is_rewatch) / COUNT(*) * 100 * 10, 0) / 10 AS rewatch_pct
+       round_even(100.0 * COUNT(*) FILTER (WHERE is_rewatch) / COUNT(*) * 10, 0) / 10 AS rewatch_pct
 FROM marked GROUP BY ALL
 """
 

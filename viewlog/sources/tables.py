@@ -23,13 +23,19 @@ TABLE_COLUMNS = {
 }
 
 
+# Uploads are read with this schema, whatever types their file declares.
+UPLOADS_SCHEMA = ("upload_id bigint, user_id bigint, file_name string, exported_at timestamp_ntz, "
+                  "received_at timestamp_ntz, content string")
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table with its declared columns."""
-    return spark.read.parquet(table_path(root, name)).select(*TABLE_COLUMNS[name])
+    reader = spark.read.schema(UPLOADS_SCHEMA) if name == "export_uploads" else spark.read
+    return reader.parquet(table_path(root, name)).select(*TABLE_COLUMNS[name])
 
 
 def diary(spark: SparkSession, root: str) -> DataFrame:

@@ -36,8 +36,16 @@ HEADER = StructType([StructField("user_id", LongType()), StructField("films", Lo
 
 
 def _start(updates: DataFrame, apply, checkpoint: str, available_now: bool) -> StreamingQuery:
+    def apply_once(batch: DataFrame, batch_id: int) -> None:
+        # Each use of an unpersisted batch would run the state step again.
+        batch = batch.persist()
+        try:
+            apply(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     writer = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(apply))
+              .foreachBatch(apply_once))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="30 seconds")
     return writer.start()

@@ -57,9 +57,10 @@ class ExportState:
                 F.col("exported_at").desc(), F.col("upload_id").desc())
             winners = (cand.withColumn("_r", F.row_number().over(w))
                        .where((F.col("_r") == 1) & F.col("_new")).drop("_r", "_new"))
-            self.registry.write(winners, batch_id)
+            # Rows first: readers follow the registry, which must never name rows not yet written.
             (incoming.join(winners.select("upload_id"), "upload_id", "left_semi")
              .write.parquet(f"{self.splits_path}/batch_id={batch_id}/attempt={time.time_ns()}"))
+            self.registry.write(winners, batch_id)
         finally:
             split.unpersist()
 
