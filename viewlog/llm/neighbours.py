@@ -100,8 +100,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, rows_p
     another size than most take no part; with fewer than ``k`` others, all are
     returned.  Other columns are ignored.
 
-    Vectors are indexed in blocks of about ``rows_per_block``, each in one
-    task; queries visit every block, ``queries_per_pass`` at a time.
+    Vectors are dealt evenly into blocks of ``rows_per_block``, each indexed in
+    one task; queries visit every block, ``queries_per_pass`` at a time.
     """
     spark = vectors.sparkSession
     id_type = vectors.schema[id_col].dataType.simpleString()
@@ -112,7 +112,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, rows_p
     rows = rows.where(usable(F.col("vector"), dimension))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
     total, queries, radius = rows.agg(F.count("*"), F.count_if("is_query"), F.max(norm)).first()
-    blocks = rows.select("id", "vector").repartition(max(1, ceil(total / rows_per_block)), "id")
+    blocks = rows.select("id", "vector").repartition(max(1, ceil(total / rows_per_block)))
     passes = max(1, ceil(queries / queries_per_pass))
     out = None
     for number in range(passes):
