@@ -34,8 +34,8 @@ def encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), sizes
 
 
-def section_tokens(text: str, separator: str, path: str) -> tuple[list[int], list[int]]:
-    """Characters and tokens of each section; a separator ends the section before it."""
+def section_tokens(text: str, separator: str, path: str) -> tuple[list[int], list[int], list[int]]:
+    """First character, characters and tokens of each section; a separator ends the section before it."""
     coder, sizes = encoding(path)
     sections = text.split(separator)
     ended = [s + separator for s in sections[:-1]] + sections[-1:]
@@ -43,7 +43,8 @@ def section_tokens(text: str, separator: str, path: str) -> tuple[list[int], lis
     tokens = sizes[coder.encode_to_numpy(text)]
     starts = np.cumsum(tokens) - tokens
     counts = np.bincount(np.searchsorted(ends, starts, "right"), minlength=len(ended))
-    return [len(s) for s in ended], counts.tolist()
+    lengths = np.array([len(s) for s in ended])
+    return (np.cumsum(lengths) - lengths).tolist(), lengths.tolist(), counts.tolist()
 
 
 def count_section_tokens(docs: DataFrame, separator: str = "\n", ranks_path: str | None = None,
@@ -63,14 +64,13 @@ def count_section_tokens(docs: DataFrame, separator: str = "\n", ranks_path: str
         for whole in batches:
             for first in range(0, len(whole), 1000):
                 batch = whole.slice(first, 1000)
-                lengths, tokens = zip(*(section_tokens(t, separator, path) for t in batch["text"].to_pylist()))
+                columns = zip(*(section_tokens(t, separator, path) for t in batch["text"].to_pylist()))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["id"], pa.array(lengths, pa.list_(pa.int64())), pa.array(tokens, pa.list_(pa.int64()))],
-                    ["id", "lengths", "tokens"])
+                    [batch["id"], *(pa.array(column, pa.list_(pa.int64())) for column in columns)],
+                    ["id", "start", "length", "tokens"])
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
-    counted = texts.mapInArrow(scan, f"id {id_type}, lengths array<bigint>, tokens array<bigint>")
-    ends = F.aggregate("lengths", F.array(F.lit(0).cast("bigint")), lambda a, n: F.array_append(a, F.element_at(a, -1) + n))
-    sections = F.arrays_zip(F.slice(ends, 1, F.size("lengths")).alias("start"), F.col("lengths").alias("length"), "tokens")
+    counted = texts.mapInArrow(scan, f"id {id_type}, start array<bigint>, length array<bigint>, tokens array<bigint>")
+    sections = F.arrays_zip("start", "length", "tokens")
     return (counted.select(F.col("id").alias(id_col), F.posexplode(sections).alias("section", "s"))
             .select(id_col, "section", "s.start", "s.length", "s.tokens"))
