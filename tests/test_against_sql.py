@@ -6,7 +6,7 @@ import pytest
 
 from tests.comparison import compare, duck_connection
 from viewlog import jobs
-from viewlog.plans import activity, library, platform, ratings, rewatch, summary
+from viewlog.plans import activity, entries, film_pages, library, platform, ratings, rewatch, summary, watchlist
 
 CASES = [
     (jobs.films_per_year, activity.FILMS_PER_YEAR_SQL),
@@ -57,6 +57,10 @@ CASES = [
     (jobs.watchlist_flow, library.WATCHLIST_FLOW_SQL),
     (jobs.watchlist_growth, library.WATCHLIST_GROWTH_SQL),
     (jobs.library_totals, library.LIBRARY_TOTALS_SQL),
+    (jobs.watchlist_conversion, watchlist.WATCHLIST_CONVERSION_SQL),
+    (jobs.rating_drift, entries.RATING_DRIFT_SQL),
+    (jobs.tag_counts, entries.TAG_COUNTS_SQL),
+    (jobs.repair_film_identities, film_pages.REPAIR_FILM_IDENTITIES_SQL),
     (jobs.platform_rating_distribution, platform.PLATFORM_RATING_DISTRIBUTION_SQL),
     (jobs.film_popularity_top, platform.FILM_POPULARITY_TOP_SQL),
     (jobs.film_average_ratings, platform.FILM_AVERAGE_RATINGS_SQL),

@@ -46,3 +46,14 @@ def test_popular_films_within_bounds(spark, sf001):
     for film, count in true.items():
         if count > c + tol:
             assert film in returned
+
+
+def test_popular_films_with_a_hot_film_and_more_films_than_a_sketch_holds(spark):
+    n = 60_000  # one film holds a third of all rows, most others a single one
+    rows = spark.range(n).repartition(7).select(
+        F.when(F.col("id") % 3 == 0, "7 hot").when(F.col("id") % 30 == 1, "warm")
+        .otherwise(F.concat(F.lit("film "), "id")).alias("name"),
+        F.lit(2000).alias("year"), F.lit("2024-01-01").cast("date").alias("watched_date"))
+    got = {r["name"]: r["entries_estimate"] for r in approx.approx_film_popularity_top(rows).collect()}
+    assert abs(got["7 hot"] - n / 3) <= 0.001 * n and abs(got["warm"] - n / 30) <= 0.001 * n
+    assert all(abs(estimate - 1) <= 0.001 * n for name, estimate in got.items() if name.startswith("film"))

@@ -7,7 +7,6 @@ import random
 from pyspark.sql import functions as F
 
 from viewlog.operators.densify import densify
-from viewlog.operators.heavy_hitters import approximate_counts
 from viewlog.operators.runs import longest_run, runs
 from viewlog.operators.topk import global_top_k, top_k_per_group
 
@@ -58,20 +57,3 @@ def test_densify_fills_the_domain(spark):
     dense = densify(sparse, ["g"], "b", ["n"], F.min("b"), F.max("b"), fill={"n": 0})
     got = sorted((r["g"], r["b"], r["n"]) for r in dense.collect())
     assert got == [(1, 2, 5), (1, 3, 0), (1, 4, 7), (2, 9, 1)]
-
-
-def test_frequent_items_bound_with_a_hot_key(spark):
-    rng = random.Random(3)
-    rows = [("hot",)] * 20000  # one key holds a third of all rows
-    rows += [(f"k{int(rng.paretovariate(1.1)) % 3000}",) for _ in range(40000)]
-    df = spark.createDataFrame(rows, "key string").repartition(7)
-    capacity = 200
-    est = {r["key"]: r["count_estimate"] for r in approximate_counts(df, ["key"], capacity).collect()}
-    true = {}
-    for (k,) in rows:
-        true[k] = true.get(k, 0) + 1
-    bound = len(rows) / capacity
-    for k, c in true.items():
-        e = est.get(k, 0)
-        assert e <= c and c - e <= bound, k
-    assert est["hot"] == 20000

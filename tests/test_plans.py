@@ -6,7 +6,8 @@ from viewlog import jobs
 
 ANALYSES = [jobs.header_stats, jobs.activity_calendar, jobs.milestones, jobs.most_rewatched,
             jobs.rewatches_by_year, jobs.film_popularity_top, jobs.streak_leaderboard,
-            jobs.signup_cohort_activity, jobs.watched_without_diary, jobs.top_decades]
+            jobs.signup_cohort_activity, jobs.watched_without_diary, jobs.top_decades,
+            jobs.approx_film_popularity_top, jobs.approx_distinct_films_by_user, jobs.rate_watchlist]
 
 
 def _plan(df) -> str:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from viewlog.functions.exprs import ERA_AS_OF_YEAR
 from viewlog.plans import (
-    activity, approx, exports, library, platform, ratings as rt, report, rewatch, summary,
+    activity, approx, entries, exports, film_pages, library, platform, ratings as rt, report, rewatch,
+    summary, watchlist,
 )
 from viewlog.session import scratch_path
 from viewlog.sources import tables as src
@@ -231,6 +232,32 @@ def library_totals(spark: SparkSession, root: str) -> DataFrame:
     return library.library_totals(src.watchlist(spark, root), src.watched(spark, root))
 
 
+def watchlist_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return watchlist.watchlist_conversion(src.watchlist(spark, root), src.watched(spark, root))
+
+
+def rate_watchlist(spark: SparkSession, root: str) -> DataFrame:
+    return watchlist.rate_watchlist(src.ratings(spark, root), src.watchlist(spark, root), src.watched(spark, root))
+
+
+# Single entries
+
+def rating_drift(spark: SparkSession, root: str) -> DataFrame:
+    return entries.rating_drift(src.diary(spark, root))
+
+
+def tag_counts(spark: SparkSession, root: str) -> DataFrame:
+    return entries.tag_counts(src.diary(spark, root))
+
+
+def repair_film_identities(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the diary with restored titles and release years, and read it back."""
+    path = out or scratch_path(spark, "repaired-diary")
+    others = [src.ratings(spark, root), src.watched(spark, root), src.watchlist(spark, root)]
+    film_pages.repair_film_identities(src.diary(spark, root), others).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # Platform-wide
 
 def platform_rating_distribution(spark: SparkSession, root: str) -> DataFrame:
@@ -318,6 +345,13 @@ def ingest_exports(spark: SparkSession, root: str, out: str | None = None) -> Da
     return spark.read.parquet(path).select(*cols)
 
 
+def preview_uploaded_diaries(spark: SparkSession, root: str) -> DataFrame:
+    """The report header of every accepted diary upload, taken on its own."""
+    rows = ingest_exports(spark, root).where(F.col("file_name") == "diary.csv")
+    alone = rows.select(F.col("upload_id").alias("user_id"), "name", "year", "rating", "watched_date")
+    return summary.header_stats(alone).withColumnRenamed("user_id", "upload_id")
+
+
 def quarantine_bad_uploads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """List rejected uploads, write the list and read it back."""
     path = out or scratch_path(spark, "quarantine")

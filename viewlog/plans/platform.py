@@ -64,18 +64,30 @@ def film_average_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def user_lifetime_summary(diary: DataFrame) -> DataFrame:
-    """One lifetime activity row per member with diary rows."""
-    known = F.col("name").isNotNull() & F.col("year").isNotNull()
-    return (diary.groupBy(USER).agg(
-        F.count(F.lit(1)).alias("entries"),
-        F.count("watched_date").alias("dated_entries"),
-        F.count("rating").alias("rated_entries"),
-        F.countDistinct("watched_date").alias("active_days"),
-        F.countDistinct(F.when(known, F.struct(*FILM))).alias("distinct_films"),
+    """One lifetime activity row per member with diary rows.
+
+    Days and films are counted in an aggregation each, which keeps the rows
+    before the shuffle from multiplying.
+    """
+    days = diary.groupBy(USER, "watched_date").agg(
+        F.count(F.lit(1)).alias("_n"), F.count("rating").alias("_rated"),
+        F.min("logged_at").alias("_first"), F.max("logged_at").alias("_last"))
+    activity = days.groupBy(USER).agg(
+        F.sum("_n").alias("entries"),
+        F.sum(F.when(F.col("watched_date").isNotNull(), F.col("_n")).otherwise(0)).alias("dated_entries"),
+        F.sum("_rated").alias("rated_entries"),
+        F.count("watched_date").alias("active_days"),
         F.min("watched_date").alias("first_watched"),
         F.max("watched_date").alias("last_watched"),
-        F.min("logged_at").alias("first_logged"),
-        F.max("logged_at").alias("last_logged")))
+        F.min("_first").alias("first_logged"),
+        F.max("_last").alias("last_logged"))
+    films = (diary.where(F.col("name").isNotNull() & F.col("year").isNotNull())
+             .select(USER, *FILM).distinct()
+             .groupBy(USER).agg(F.count(F.lit(1)).alias("_films")))
+    return activity.join(films, USER, "left").select(
+        USER, "entries", "dated_entries", "rated_entries", "active_days",
+        F.coalesce("_films", F.lit(0)).cast("bigint").alias("distinct_films"),
+        "first_watched", "last_watched", "first_logged", "last_logged")
 
 
 def streak_leaderboard(diary: DataFrame, k: int = 100) -> DataFrame:
@@ -125,8 +137,14 @@ DIARY_COLUMNS = ["user_id", "logged_at", "name", "year", "film_link", "rating",
 
 
 def duplicate_diary_rows(diary: DataFrame) -> DataFrame:
-    """Diary rows that occur more than once with all columns equal, and their copy count."""
-    return (diary.groupBy(*DIARY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Diary rows that occur more than once with all columns equal, and their copy count.
+
+    Row hashes are counted first; only rows with a repeated hash are compared
+    in full, so long tags of single rows are not shuffled for grouping.
+    """
+    hashed = diary.withColumn("_hash", F.xxhash64(*DIARY_COLUMNS))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+    return (hashed.join(repeated, "_hash", "left_semi").groupBy(*DIARY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2))
 
 

@@ -27,14 +27,18 @@ def active_years(diary: DataFrame) -> DataFrame:
             .distinct())
 
 
-def ratings_in_year(ratings: DataFrame, diary: DataFrame) -> DataFrame:
+def ratings_in_year(ratings: DataFrame, diary: DataFrame, year: int | None = None) -> DataFrame:
     """Rated films of each member that were logged in each watch year.
 
     A ratings row pairs with a watch year when a dated diary row of that
     year has the same name and release year, null matching null.  The diary
     side is reduced to distinct keys first, so several matching viewings do
-    not multiply the ratings row.
+    not multiply the ratings row.  With ``year``, only that watch year's part
+    of the diary is read.
     """
+    if year is not None:
+        diary = diary.where(F.col("watched_date").between(
+            *[F.lit(f"{year:04d}-{day}").cast("date") for day in ("01-01", "12-31")]))
     logged = (dated(diary)
               .select(F.col(USER).alias("_u"), watch_year("watched_date").alias("watch_year"),
                       F.col("name").alias("_n"), F.col("year").alias("_y"))
