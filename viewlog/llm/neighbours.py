@@ -18,10 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-LINES = 96
+#: Comparing a vector costs about as much as counting it on a few lines, so few
+#: lines and more comparisons are cheaper than many lines and few comparisons.
+LINES = 24
 #: Share of the lines on which a vector must lie in the window.
 THRESHOLD = 0.5
-GROWTH = 1.3
+GROWTH = 1.6
 
 
 class ProjectionIndex:
@@ -36,17 +38,20 @@ class ProjectionIndex:
         self.directions = np.random.default_rng(3).normal(size=(vectors.shape[1] + 1, lines))
         rest = np.sqrt(np.maximum(radius ** 2 - (vectors ** 2).sum(axis=1), 0))
         values = vectors @ self.directions[:-1] + rest[:, None] * self.directions[-1]
-        self.order = np.argsort(values, axis=0).T.astype(np.int32).copy()
+        self.order = np.argsort(values, axis=0).T.copy()
         self.values = np.take_along_axis(values, self.order.T, axis=0).T.copy()
+        # Candidates are compared in single precision first; the best again in double.
+        self.light = (vectors / radius).astype(np.float32)
 
     def nearest(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and inner products of the ``k`` best, ties to the smaller id."""
         # A query takes part with the norm of the indexed vectors; that changes no order.
-        scaled = query * (self.radius / np.linalg.norm(query))
+        unit = query / np.linalg.norm(query)
+        scaled, light = unit * self.radius, unit.astype(np.float32)
         centre = scaled @ self.directions[:-1]
         lines, size = len(self.values), len(self.ids)
         needed = ceil(THRESHOLD * lines)
-        counts, best = np.zeros(size, np.int16), np.full(size, -np.inf)
+        counts, best = np.zeros(size, np.int16), np.full(size, -np.inf, np.float32)
         width = self.radius / 2
         low = high = np.array([np.searchsorted(v, c) for v, c in zip(self.values, centre)])
         seen = np.flatnonzero(self.ids == query_id)
@@ -61,13 +66,12 @@ class ProjectionIndex:
             low, high = new_low, new_high
             found = np.flatnonzero((counts >= needed) & ~compared)
             compared[found] = True
-            best[found] = self.vectors[found] @ query
+            best[found] = self.light[found] @ light
             if compared.all():
                 break
             if compared.sum() >= k + len(seen):
                 kth = np.partition(best, size - k)[size - k]
-                cosine = kth / (self.radius * np.linalg.norm(query))
-                distance = self.radius * sqrt(max(2 - 2 * cosine, 1e-12))
+                distance = self.radius * sqrt(max(2 - 2 * float(kth), 1e-12))
                 chance = erf(width / distance / sqrt(2))
                 if chance * lines - 1.65 * sqrt(lines * chance * (1 - chance)) >= needed:
                     break
@@ -75,7 +79,8 @@ class ProjectionIndex:
         some = np.flatnonzero(np.isfinite(best))
         if len(some) > k:
             kth = np.partition(best[some], len(some) - k)[len(some) - k]
-            some = some[best[some] >= kth - 1e-9 * max(1.0, abs(kth))]
+            # No sum of this many single-precision products is off by more than half of this.
+            some = some[best[some] >= kth - 4 * (len(query) + 2) * np.finfo(np.float32).eps]
         # Sums row by row are equal for equal vectors, as matrix products need not be.
         exact = (self.vectors[some] * query).sum(axis=1)
         first = np.lexsort((self.ids[some], -exact))[:k]
