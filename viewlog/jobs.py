@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from viewlog.functions.exprs import ERA_AS_OF_YEAR
 from viewlog.plans import (
-    activity, approx, entries, exports, film_pages, library, platform, ratings as rt, report, rewatch,
+    activity, approx, entries, exports, film_pages, library, pages, platform, ratings as rt, report, rewatch,
     summary, watchlist,
 )
 from viewlog.session import scratch_path
@@ -329,6 +329,12 @@ def write_report(spark: SparkSession, root: str, out: str | None = None) -> Data
     return report.write_report(report_tables(spark, root), store)
 
 
+def publish_member_pages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write one self-contained page per member and list the sections that the pages show."""
+    store = report.ReportStore(spark, out or scratch_path(spark, "member-pages"))
+    return pages.publish_member_pages(report_tables(spark, root), store)
+
+
 # Export uploads
 
 def parsed_uploads(spark: SparkSession, root: str) -> DataFrame:
