@@ -7,12 +7,16 @@ shown without reading any other table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from viewlog.functions.exprs import ALL_TIME
 from viewlog.plans.base import SCOPE, UK, USER
-from viewlog.plans.report import ReportStore, Tables, sections, with_scope
+from viewlog.plans.report import PARALLEL_WRITES, SECTIONS, ReportStore, Tables, with_scope
+from viewlog.session import scratch_path
 
 # Sections of the all-time view and of a year's view, in display order.
 ALL_TIME_VIEW = ["diary_rating_distribution", "rated_by_release_year", "avg_rating_by_release_year",
@@ -42,6 +46,25 @@ def _blocks(name: str, rows: DataFrame) -> DataFrame:
             .select(*UK, F.struct("_place", F.lit(name).alias("section"), "rows", "content").alias("_block")))
 
 
+def _stored(tables: Tables, names: list[str]) -> DataFrame:
+    """The blocks of all named sections, written by concurrent jobs and read back as one table.
+
+    Each section is planned on its own, which takes less time than one
+    plan of them all, and a lost executor repeats one section at most.
+    """
+    spark = tables["diary"].sparkSession
+    folder = scratch_path(spark, "page-sections")
+
+    def write(name: str) -> StructType:
+        blocks = _blocks(name, with_scope(SECTIONS[name](tables)))
+        blocks.write.parquet(f"{folder}/{name}")
+        return blocks.schema
+
+    with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
+        schema = list(pool.map(write, names))[0]
+    return spark.read.schema(schema).parquet(*[f"{folder}/{name}" for name in names])
+
+
 def _headers(tables: Tables, header: DataFrame) -> DataFrame:
     """The header of every view; members without diary rows get zeros and a null mean."""
     members = None
@@ -59,19 +82,16 @@ def member_pages(tables: Tables) -> DataFrame:
     Views come in display order, all time first and then the newest year;
     each has its ``scope``, ``header`` and numbered ``sections``.  Sections
     without rows are left out.  What meets in one task is one member's page,
-    made of aggregated rows and not of raw entries.
+    made of aggregated rows and not of raw entries.  The sections are written
+    to the shared scratch folder when this is called.
     """
     names = list(dict.fromkeys(ALL_TIME_VIEW + YEAR_VIEW))
-    parts = sections(tables, ["header_stats", *names])
-    blocks = None
-    for name in names:
-        block = _blocks(name, parts[name])
-        blocks = block if blocks is None else blocks.union(block)
+    blocks = _stored(tables, names)
     ordered = F.array_sort(F.collect_list("_block"))
     numbered = F.transform(ordered, lambda b, i: F.struct(
         (i + 1).cast("int").alias("position"), b["section"].alias("section"), b["rows"].alias("rows"),
         b["content"].alias("content")))
-    views = _headers(tables, parts["header_stats"]).join(
+    views = _headers(tables, SECTIONS["header_stats"](tables)).join(
         blocks.groupBy(*UK).agg(numbered.alias("sections")), UK, "left")
     # "all-time" sorts after every year, so descending order puts it first.
     return views.groupBy(USER).agg(
