@@ -133,3 +133,58 @@ def test_licences(spark):
              " THE MIT LICENSE!", "no licence here", "", None]
     found = [r["licences"] for r in recognise_licences(documents(spark, texts)).orderBy("doc_id").collect()]
     assert found == [["Apache-2.0"], ["MIT"], ["CC-BY-NC-4.0", "MIT"], [], [], []]
+
+
+def test_published_licence_headers_wrapped_in_comments(spark):
+    gpl = """This program is free software{} you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation{} either version {} of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+    headers = {
+        "GPL-3.0-or-later": gpl.format(":", ",", 3),
+        "GPL-2.0-or-later": gpl.format(";", ";", 2),
+        "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+        "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0""",
+        "BSD-2-Clause": bsd,
+        "BSD-3-Clause": bsd + """
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.""",
+        "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.""",
+        "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+        "Unlicense": "This is free and unencumbered software released into the public\ndomain.",
+    }
+    texts = [f"{first}Copyright (C) 2020 A. Author\n{mark}\n{mark}" + header.replace("\n", f"\n{mark}") + f"\n{last}"
+             for header in headers.values() for first, mark, last in [("# ", "# ", "import os"), ("/* ", " * ", " */")]]
+    found = [r["licences"] for r in recognise_licences(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert found == [[name] for name in headers for _ in range(2)]

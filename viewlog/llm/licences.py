@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Identifier and text of licence sentences, from the licences' published texts and notices.
+#: A sentence holds no ``SENTENCE_END``; one that would is listed in parts.
 SENTENCES = {
     "ApacheUnder": "Licensed under the Apache License, Version 2.0",
     "ApacheLicensed": 'Licensed under the Apache License, Version 2.0 (the "License")',
@@ -42,12 +43,16 @@ SENTENCES = {
                 " promote products derived from this software without specific prior written permission",
     "Gpl2Line": "This work is licensed under the GNU General Public License, version 2",
     "Gpl3Line": "This work is licensed under the GNU General Public License, version 3",
-    "GplFree": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
-               " General Public License as published by the Free Software Foundation, either version 3 of the License,"
-               " or (at your option) any later version",
-    "Gpl2Free": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU"
-                " General Public License as published by the Free Software Foundation; either version 2 of the"
-                " License, or (at your option) any later version",
+    "GplTerms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published"
+                " by the Free Software Foundation",
+    "Gpl2Later": "either version 2 of the License, or (at your option) any later version",
+    "Gpl3Later": "either version 3 of the License, or (at your option) any later version",
+    "Gpl2Terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as"
+                 " published by the Free Software Foundation, either version 2 of the License, or (at your option) any"
+                 " later version",
+    "Gpl3Terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as"
+                 " published by the Free Software Foundation, either version 3 of the License, or (at your option) any"
+                 " later version",
     "MplForm": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "CcByLine": "Licensed under CC BY 4.0",
     "CcBySaLine": "Licensed under CC BY-SA 4.0",
@@ -68,8 +73,10 @@ RULES = [
     ("MIT", ["MitReleased"]),
     ("MIT", ["MitLicensed"]),
     ("ISC", ["IscGrant"]),
-    ("GPL-3.0-or-later", ["GplFree"]),
-    ("GPL-2.0-or-later", ["Gpl2Free"]),
+    ("GPL-3.0-or-later", ["Gpl3Terms"]),
+    ("GPL-3.0-or-later", ["GplTerms", "Gpl3Later"]),
+    ("GPL-2.0-or-later", ["Gpl2Terms"]),
+    ("GPL-2.0-or-later", ["GplTerms", "Gpl2Later"]),
     ("GPL-3.0-only", ["Gpl3Line"]),
     ("GPL-2.0-only", ["Gpl2Line"]),
     ("MPL-2.0", ["MplForm"]),
@@ -84,8 +91,8 @@ RULES = [
 SIGNAL = r"(?i)licen[sc]e|redistribut|permission|copyright|public domain"
 #: Line starts of comments, which interrupt a sentence that runs over lines.
 COMMENT = r"(?m)^[ \t]*(?:/?\*+/?|//+|#+|;+|--|%+)[ \t]*"
-#: Ends of sentences and numbered conditions: "Version 2.0" holds none.
-SENTENCE_END = r"[.;:!?]+[\"')\]]*(?=\s|$)|,\s*(?=you may not)|\n\s*\n|(?m)^\s*(?:\(?[0-9a-z][.)]|[*\-])\s+"
+#: Ends of sentences and numbered conditions: "Version 2.0" and "v. 2.0" hold none.
+SENTENCE_END = r"(?<!\bv)[.;:!?]+[\"')\]]*(?=\s|$)|,\s*(?=you may not)|\n\s*\n|(?m)^\s*(?:\(?[0-9a-z][.)]|[*\-])\s+"
 
 
 def normalised(sentence: Column) -> Column:
