@@ -53,7 +53,8 @@ def test_passages_equal_brute_force(spark):
 
 
 def test_packing_holds_every_token_once(spark):
-    texts = [" ".join(words(n, 40 * n)) for n in range(30)] + ["", None, "It's ＡΣ 日本 a\x1cb"] + ["same text"] * 50
+    texts = [" ".join(words(n, 40 * n)) for n in range(30)] + ["", None, "It's ＡΣ 日本 a\x1cb"]
+    texts += ["one<|endoftext|>two <|startoftext|> three", "<|endoftext|>", "<|ENDOFTEXT|> <|end|>"] + ["same text"] * 50
     docs = documents(spark, texts)
     rows = pack_documents(docs, length=256, rows_per_part=10).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

@@ -44,7 +44,9 @@ class WordTokens(dict):
     each distinct word is encoded once and its merges run in ``tiktoken``,
     where the mark is a line break.  Both libraries merge the pair of lowest
     rank first, so their ids are equal for every vocabulary whose tokens each
-    encode to themselves.  Emptied when it holds ``limit`` words, so its
+    encode to themselves.  Texts that hold one of the file's added tokens, such
+    as an end-of-text mark, are encoded whole by the tokenizer, which
+    recognises these also inside words.  Emptied when it holds ``limit`` words, so its
     memory is bounded.
     """
 
@@ -54,6 +56,10 @@ class WordTokens(dict):
         self.limit = limit
         with open(path, encoding="utf-8") as file:
             settings = json.load(file)
+        added = settings.get("added_tokens") or []
+        self.added = [token["content"] for token in added if not token["normalized"]]
+        self.added_normalized = [self.tokenizer.normalizer.normalize_str(token["content"])
+                                 for token in added if token["normalized"]]
         split = settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.end_pieces = partial(regex.compile(f"(?:{split})").sub, r"\g<0>\n")
         known = ranks(settings["model"])
@@ -72,6 +78,15 @@ class WordTokens(dict):
             self[word] = data[at:end]
             at = end + 4
 
+    def needs_tokenizer(self, text: str) -> bool:
+        """Whether the ids of the text are not those of its words."""
+        if SEPARATORS.search(text) or any(token in text for token in self.added):
+            return True
+        if not self.added_normalized:
+            return False
+        normal = self.tokenizer.normalizer.normalize_str(text)
+        return any(token in normal for token in self.added_normalized)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text; the texts' distinct words fit in memory."""
         split = [text.split() for text in texts]
@@ -81,7 +96,7 @@ class WordTokens(dict):
             new = set().union(*split)
         self.learn(list(new))
         return [np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-                if SEPARATORS.search(text) else b"".join(map(self.__getitem__, words))
+                if self.needs_tokenizer(text) else b"".join(map(self.__getitem__, words))
                 for text, words in zip(texts, split)]
 
 
@@ -101,6 +116,8 @@ def ranks(model: dict) -> dict[bytes, int]:
 @lru_cache(maxsize=2)
 def word_tokens(path: str) -> WordTokens:
     return WordTokens(path)
+
+
 def cut_documents(docs: DataFrame, tokenizer_path: str | None = None, length: int = 2048,
                   end_id: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokenise each document once and cut it into pieces of ``length`` tokens.
