@@ -2,7 +2,9 @@
 
 Each stage takes the documents that the one before kept, and the folder of
 tables for its labels or benchmark items.  All but the last return documents
-with the columns they came with.
+with the columns they came with.  Decisions hold for a row's id and text
+together, so documents without an id, or with one that another text also has,
+are judged on their own.
 """
 
 from __future__ import annotations
@@ -26,16 +28,30 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return scored.where(F.col("score") >= jobs.PREDICTED_FROM).select(*docs.columns)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_key``, a hash that only rows of equal id and text share."""
+    return docs.withColumn("row_key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text"))
+
+
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near-copies."""
-    kept = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the smallest id of each class of near-copies.
+
+    One without an id is kept only where its whole class has none.  Rows of
+    equal id and text are one document.
+    """
+    keyed = with_row_key(docs)
+    classes = near_duplicates(keyed, id_col="row_key").distinct()
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    kept = (keyed.select("row_key", "doc_id").join(classes, "row_key")
+            .groupBy("class_id").agg(F.min(order)["row_key"].alias("row_key")).select("row_key"))
+    return keyed.dropDuplicates(["row_key"]).join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat a passage of a benchmark item."""
-    found = find_passages(docs, jobs.table(spark, sf_dir, "benchmark")).where(F.size("spans") > 0)
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_row_key(docs)
+    found = find_passages(keyed, jobs.table(spark, sf_dir, "benchmark"), id_col="row_key").where(F.size("spans") > 0)
+    return keyed.join(found.select("row_key").distinct(), "row_key", "left_anti").select(*docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
