@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from viewlog.llm import (
     decontamination, licences, near_duplicates as copies, neighbours, packing, quality, secrets, token_counts, toxicity,
+    sharding, whitening,
 )
 
 #: Scores from here on predict label 1.
@@ -78,3 +79,23 @@ def document_licences(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The class of near-copies of every document."""
     return copies.near_duplicates(table(spark, root, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector on the four directions in which the distinct vectors vary most."""
+    vectors = table(spark, root, "embeddings")
+    model = whitening.fit_whitening(vectors)
+    shares = F.array(*map(F.lit, model.explained.tolist() if model else []))
+    return (whitening.whiten(vectors, model)
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"),
+                    F.lit(model.count if model else 0).cast("bigint").alias("n"), "deviation", "whitened",
+                    F.get(shares, F.col("place")).cast("double").alias("explained"),
+                    F.lit(model.identity_error if model else 0.0).alias("identity_error")))
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document in one of 16 shards of equal row counts, equal texts together."""
+    placed = sharding.shard_documents(table(spark, root, "documents"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
