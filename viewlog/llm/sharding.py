@@ -88,7 +88,7 @@ def propagate(state: DataFrame, shards: int, most: float, rounds: int) -> DataFr
     return state
 
 
-def shard_documents(docs: DataFrame, links: Column | None = None, shards: int = 16, rounds: int = 12,
+def shard_documents(docs: DataFrame, links: Column | None = None, shards: int = 16, rounds: int = 12, slack: float = 0.05,
                     rows_per_part: int = 20_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Put every row into one of ``shards`` shards whose row counts differ by one at most.
 
@@ -99,6 +99,9 @@ def shard_documents(docs: DataFrame, links: Column | None = None, shards: int =
     and ``slot``, gapless from 0 within the shard.  A null text has no bytes and
     no copies; an empty one is a text like others.  Null and repeated ids are
     placed row by row.  Other columns are ignored.
+
+    While documents draw together, a shard may exceed its share by ``slack``;
+    without it, full shards could hardly exchange any.
     """
     text = F.col(text_col)
     if links is None:
@@ -118,7 +121,7 @@ def shard_documents(docs: DataFrame, links: Column | None = None, shards: int =
     linked = members.join(shared, "link").groupBy("key").agg(
         F.collect_set("link").alias("links"), F.when(large, unit("key")).otherwise(unit(F.min("link"))).alias("spot"))
     state = propagate(linked.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int")),
-                      shards, total / shards, rounds)
+                      shards, (1 + slack) * total / shards, rounds)
 
     limit = F.get(F.array(*map(F.lit, room.tolist())), F.col("shard"))
     settled = (with_rank(state.select("key", "spot", "shard"), F.col("shard"), parts)
