@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the analyses rely on: adaptive execution re-plans joins and
 # coalesces small shuffle partitions, and its skew-join split protects the
@@ -56,3 +56,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unused path under the checkpoint root for one run's files."""
     return os.path.join(checkpoint_root(spark), "viewlog", f"{purpose}-{uuid.uuid4().hex}")
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to the cluster's shared checkpoint folder and read it back.
+
+    The result has no lineage, so a lost executor costs no recomputation of
+    what came before.  The files stay for whoever still reads them; clear the
+    folder ``viewlog`` under ``spark.checkpoint.dir`` when no job runs.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
