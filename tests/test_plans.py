@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from viewlog import jobs
+from viewlog.plans import base, report
 
 ANALYSES = [jobs.header_stats, jobs.activity_calendar, jobs.milestones, jobs.most_rewatched,
             jobs.rewatches_by_year, jobs.film_popularity_top, jobs.streak_leaderboard,
@@ -41,3 +42,16 @@ def test_calendar_is_generated_after_the_last_shuffle(spark, sf0001):
 
 def test_rewatch_flags_avoid_a_window_over_entries(spark, sf0001):
     assert "Window" not in _plan(jobs.flag_rewatches(spark, sf0001))
+
+
+def test_the_header_scans_the_diary_twice(spark, sf0001):
+    plan = _plan(jobs.header_stats(spark, sf0001))
+    assert plan.count("FileScan") == 2 and plan.count("Exchange hashpartitioning") <= 3
+
+
+def test_report_sections_share_one_scan_of_the_diary(spark, sf0001):
+    tables = jobs.report_tables(spark, sf0001)
+    assert _plan(base.film_days(tables["diary"])).count("FileScan") == 1
+    layered = report.with_layers(tables)
+    for name, section in report.SECTIONS.items():
+        assert "diary_entries" not in _plan(section(layered)), name

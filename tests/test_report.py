@@ -84,3 +84,27 @@ def test_deltas_rewrite_only_refreshed_members(spark, sf0001, tmp_path):
         fresh = report.with_scope(report.SECTIONS[name](changed2))
         stored = store.read(name).select(*fresh.columns)
         assert stored.exceptAll(fresh).count() == fresh.exceptAll(stored).count() == 0
+
+
+def test_sections_from_layers_equal_those_from_the_diary(spark, sf0001):
+    tables = jobs.report_tables(spark, sf0001)
+    layered = report.with_layers(tables)
+    plain = lambda df: sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect()), key=str)
+    for name, section in report.SECTIONS.items():
+        if name not in ("activity_calendar", "films_per_day"):  # the grid holds the same counts
+            assert plain(section(layered)) == plain(section(tables)), name
+
+
+def test_replaced_versions_go_once_nobody_reads_them(spark, tmp_path):
+    store = report.ReportStore(spark, str(tmp_path / "store"))
+    rows = lambda n: {"films": spark.createDataFrame([(n, "all-time")], "n int, scope string")}
+    first = store.publish(rows(1))
+    other_run = report.ReportStore(spark, store.root)
+    with other_run.reading() as version:
+        assert version == first
+        second = store.publish(rows(2))
+        assert store.retire() == [] and other_run.read("films", version).first()["n"] == 1
+    assert other_run.superseded() == [first] and other_run.retire() == []  # it wrote none of them
+    assert store.retire() == [first] and store.retire() == []
+    assert store.superseded() == [] and store.read("films").first()["n"] == 2 and store.current_version() == second
+    assert sorted(os.listdir(store.root)) == [f"v{second}"]

@@ -18,7 +18,7 @@ from viewlog.plans import (
     activity, approx, entries, exports, film_pages, library, pages, platform, ratings as rt, report, rewatch,
     summary, watchlist,
 )
-from viewlog.session import scratch_path
+from viewlog.session import scratch_path, stored
 from viewlog.sources import tables as src
 
 
@@ -345,15 +345,16 @@ def parsed_uploads(spark: SparkSession, root: str) -> DataFrame:
 def ingest_exports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Parse every upload, write the rows partitioned by file kind and read them back."""
     path = out or scratch_path(spark, "parsed-exports")
-    exports.write_by_file_kind(exports.ingest_exports(parsed_uploads(spark, root)), path)
-    cols = ["upload_id", "user_id", "file_name", "row_no", "date", "name", "year", "film_link",
-            "rating", "rewatch", "tags", "watched_date"]
-    return spark.read.parquet(path).select(*cols)
+    rows = exports.ingest_exports(exports.split_uploads(src.uploads(spark, root)))
+    exports.write_by_file_kind(rows, path)
+    # The schema is given, since no file is written where no upload is accepted.
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def preview_uploaded_diaries(spark: SparkSession, root: str) -> DataFrame:
     """The report header of every accepted diary upload, taken on its own."""
-    rows = ingest_exports(spark, root).where(F.col("file_name") == "diary.csv")
+    diaries = src.uploads(spark, root).where(F.col("file_name") == "diary.csv")
+    rows = stored(exports.ingest_exports(exports.split_uploads(diaries)), "parsed-diaries")
     alone = rows.select(F.col("upload_id").alias("user_id"), "name", "year", "rating", "watched_date")
     return summary.header_stats(alone).withColumnRenamed("user_id", "upload_id")
 
@@ -361,8 +362,9 @@ def preview_uploaded_diaries(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_bad_uploads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """List rejected uploads, write the list and read it back."""
     path = out or scratch_path(spark, "quarantine")
-    exports.quarantine_bad_uploads(parsed_uploads(spark, root)).write.parquet(path)
-    return spark.read.parquet(path)
+    rejected = exports.quarantine_bad_uploads(exports.split_uploads(src.uploads(spark, root)))
+    rejected.write.parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 def film_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:

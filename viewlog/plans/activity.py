@@ -11,7 +11,7 @@ from viewlog.functions.exprs import (
     weekday_name, year_scope,
 )
 from viewlog.operators.densify import densify, spine
-from viewlog.plans.base import SCOPE, UK, USER, dated, scope_bounds, scoped_daily, year_daily
+from viewlog.plans.base import SCOPE, UK, USER, dated, number_of_entries, scope_bounds, scoped_daily, year_daily
 
 WEEKDAY_COLUMNS = ["mon", "tue", "wed", "thu", "fri", "sat", "sun"]
 
@@ -22,14 +22,14 @@ def films_per_year(diary: DataFrame, named_only: bool = False) -> DataFrame:
     if named_only:
         rows = rows.where(F.col("name").isNotNull())
     return (rows.groupBy(USER, watch_year("watched_date").alias("watch_year"))
-            .agg(F.count(F.lit(1)).alias("films")))
+            .agg(number_of_entries(diary).alias("films")))
 
 
 def _year_scope_counts(diary: DataFrame, bucket_name: str, bucket) -> DataFrame:
     return (dated(diary)
             .groupBy(USER, year_scope("watched_date").alias(SCOPE),
                      bucket.alias(bucket_name))
-            .agg(F.count(F.lit(1)).alias("films")))
+            .agg(number_of_entries(diary).alias("films")))
 
 
 def films_per_month(diary: DataFrame) -> DataFrame:
@@ -139,9 +139,11 @@ def month_start_weeks(diary: DataFrame) -> DataFrame:
                          F.floor(F.datediff(first_day, "lo") / 7).cast("int").alias("week"))
 
 
-def milestones(diary: DataFrame, every: int = 50) -> DataFrame:
+def milestones(diary: DataFrame, every: int = 50, days: DataFrame | None = None) -> DataFrame:
     """Every ``every``-th dated entry of a member's watch year, in (date, name, year) order.
 
+    ``days`` may give the diary's daily aggregate where it exists already.
+
     Two small windows replace one over all entries: day totals are summed
     along each year (at most 366 rows per window), and same-day films are
     ordered within their day.  Entry numbers then follow arithmetically, so
@@ -149,13 +151,13 @@ def milestones(diary: DataFrame, every: int = 50) -> DataFrame:
     """
     films = (dated(diary)
              .groupBy(USER, "watched_date", "name", "year")
-             .agg(F.count(F.lit(1)).alias("c")))
+             .agg(number_of_entries(diary).alias("c")))
     by_day = Window.partitionBy(USER, "watched_date").orderBy(
         F.col("name").asc_nulls_last(), F.col("year").asc_nulls_last())
     within = films.withColumn(
         "_before_in_day",
         F.coalesce(F.sum("c").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    day_rows = (year_daily(diary).select(USER, SCOPE, "watched_date", "entries"))
+    day_rows = (year_daily(diary if days is None else days).select(USER, SCOPE, "watched_date", "entries"))
     by_year = Window.partitionBy(USER, SCOPE).orderBy("watched_date")
     day_start = day_rows.withColumn(
         "_before_day",

@@ -5,11 +5,15 @@ so they start from :func:`daily`, a partial-then-final aggregation that
 collapses any number of same-day entries (an importing account logs dozens
 a day) before the first shuffle.  A day belongs to exactly one year, so the
 daily rows expand into scopes without re-aggregation.
+
+Wherever an analysis takes a diary, it also takes a condensed one, whose rows
+stand for ``entries`` diary rows each (see :func:`film_days`), so that a report
+reads the diary once for all of its sections.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlog.functions.exprs import ALL_TIME, watch_year, year_scope
@@ -30,9 +34,25 @@ def rated(diary: DataFrame) -> DataFrame:
     return dated(diary).where(F.col("rating").isNotNull())
 
 
-def _day_measures() -> list:
-    return [F.count(F.lit(1)).alias("entries"), F.count("name").alias("named"),
-            F.sum("rating").alias("rating_sum"), F.count("rating").alias("rated")]
+def number_of_entries(diary: DataFrame) -> Column:
+    """How many diary rows a group holds."""
+    return F.sum("entries") if "entries" in diary.columns else F.count(F.lit(1))
+
+
+def film_days(diary: DataFrame) -> DataFrame:
+    """The diary condensed to one row per member, day, film and rating; undated entries have a null day."""
+    return diary.groupBy(USER, "watched_date", "name", "year", "rating").agg(F.count(F.lit(1)).alias("entries"))
+
+
+def film_months(diary: DataFrame) -> DataFrame:
+    """Dated entries condensed to one row per member, film and month, dated to the month's first day."""
+    month = F.trunc("watched_date", "month").alias("watched_date")
+    return dated(diary).groupBy(USER, "name", "year", month).agg(number_of_entries(diary).alias("entries"))
+
+
+def star_counts(diary: DataFrame) -> DataFrame:
+    """Dated and rated entries per member and rating, as ``entries``."""
+    return rated(diary).groupBy(USER, "rating").agg(number_of_entries(diary).alias("entries"))
 
 
 def daily(diary: DataFrame) -> DataFrame:
@@ -41,12 +61,18 @@ def daily(diary: DataFrame) -> DataFrame:
     ``entries`` counts dated rows, ``named`` those with a name, and
     ``rating_sum`` / ``rated`` the ratings among them.
     """
-    return dated(diary).groupBy(USER, "watched_date").agg(*_day_measures())
+    return daily_with_undated(dated(diary))
 
 
 def daily_with_undated(diary: DataFrame) -> DataFrame:
     """:func:`daily` plus one row per member with undated entries (null ``watched_date``)."""
-    return diary.groupBy(USER, "watched_date").agg(*_day_measures())
+    if "named" in diary.columns:  # a daily aggregate already
+        return diary
+    times = F.col("entries") if "entries" in diary.columns else F.lit(1)
+    present = lambda name: F.coalesce(F.sum(F.when(F.col(name).isNotNull(), times)), F.lit(0)).cast("bigint")
+    return diary.groupBy(USER, "watched_date").agg(
+        F.sum(times).alias("entries"), present("name").alias("named"),
+        F.sum(F.col("rating") * times).alias("rating_sum"), present("rating").alias("rated"))
 
 
 def scoped_days_with_undated(days: DataFrame) -> DataFrame:

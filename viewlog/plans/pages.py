@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from viewlog.functions.exprs import ALL_TIME
 from viewlog.plans.base import SCOPE, UK, USER
-from viewlog.plans.report import PARALLEL_WRITES, SECTIONS, ReportStore, Tables, with_scope
+from viewlog.plans.report import PARALLEL_WRITES, SECTIONS, ReportStore, Tables, with_layers, with_scope
 from viewlog.session import scratch_path
 
 # Sections of the all-time view and of a year's view, in display order.
@@ -86,12 +86,13 @@ def member_pages(tables: Tables) -> DataFrame:
     to the shared scratch folder when this is called.
     """
     names = list(dict.fromkeys(ALL_TIME_VIEW + YEAR_VIEW))
-    blocks = _stored(tables, names)
+    layered = with_layers(tables)
+    blocks = _stored(layered, names)
     ordered = F.array_sort(F.collect_list("_block"))
     numbered = F.transform(ordered, lambda b, i: F.struct(
         (i + 1).cast("int").alias("position"), b["section"].alias("section"), b["rows"].alias("rows"),
         b["content"].alias("content")))
-    views = _headers(tables, SECTIONS["header_stats"](tables)).join(
+    views = _headers(tables, SECTIONS["header_stats"](layered)).join(
         blocks.groupBy(*UK).agg(numbered.alias("sections")), UK, "left")
     # "all-time" sorts after every year, so descending order puts it first.
     return views.groupBy(USER).agg(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlog.functions.exprs import (
@@ -20,7 +20,7 @@ from viewlog.operators.densify import densify
 from viewlog.operators.scopes import roll_up_years
 from viewlog.operators.share import share_of_total
 from viewlog.operators.topk import top_k_per_group
-from viewlog.plans.base import SCOPE, UK, USER, rated as rated_diary
+from viewlog.plans.base import SCOPE, UK, USER, number_of_entries, rated as rated_diary
 
 # Points of the fitted normal curve and its range in stars.
 CURVE_POINTS = 300
@@ -30,14 +30,31 @@ CURVE_HI = 5.0
 BIN_WIDTH = 0.5
 
 
+def viewings(diary: DataFrame) -> DataFrame:
+    """The dated and rated entries; counts per rating hold no others."""
+    return rated_diary(diary) if "watched_date" in diary.columns else diary
+
+
+def _normal_fit(rated: DataFrame) -> list[Column]:
+    """Mean and sample standard deviation of a group's ratings."""
+    if "entries" not in rated.columns:
+        return [F.avg("rating").alias("mu"), F.stddev_samp("rating").alias("sigma")]
+    stars, count = F.col("rating"), F.sum("entries")
+    total = F.sum(stars * F.col("entries"))
+    spread = F.greatest(F.sum(stars * stars * F.col("entries")) - total * total / count, F.lit(0.0))
+    # Rounding must not give equal ratings a spread.
+    sigma = F.when(count > 1, F.when(F.min(stars) == F.max(stars), 0.0).otherwise(F.sqrt(F.try_divide(spread, count - 1))))
+    return [(total / count).alias("mu"), sigma.alias("sigma")]
+
+
 def _rating_counts(rated: DataFrame) -> DataFrame:
     return (rated.where(F.col("rating").isNotNull())
-            .groupBy(USER, "rating").agg(F.count(F.lit(1)).alias("films")))
+            .groupBy(USER, "rating").agg(number_of_entries(rated).alias("films")))
 
 
 def diary_rating_distribution(diary: DataFrame) -> DataFrame:
     """Dated viewings per member and rating value."""
-    return _rating_counts(rated_diary(diary))
+    return _rating_counts(viewings(diary))
 
 
 def film_rating_distribution(ratings: DataFrame) -> DataFrame:
@@ -47,8 +64,8 @@ def film_rating_distribution(ratings: DataFrame) -> DataFrame:
 
 def half_star_share(diary: DataFrame) -> DataFrame:
     """Percent of a member's rated viewings using a half star versus a whole star."""
-    counts = (rated_diary(diary).groupBy(USER, star_type("rating").alias("type"))
-              .agg(F.count(F.lit(1)).alias("n")))
+    counts = (viewings(diary).groupBy(USER, star_type("rating").alias("type"))
+              .agg(number_of_entries(diary).alias("n")))
     return counts.select(USER, "type",
                          round_half_even(share_of_total("n", [USER], 100.0), 1).alias("pct"))
 
@@ -72,8 +89,7 @@ def rating_normal_curve(rated: DataFrame, points: int = CURVE_POINTS,
     scaled by the half-star bin width and is null when sigma is 0 or null.
     """
     fit = (rated.where(F.col("rating").isNotNull()).groupBy(USER)
-           .agg(F.avg("rating").alias("mu"), F.stddev_samp("rating").alias("sigma"),
-                F.count(F.lit(1)).alias("_n"))
+           .agg(*_normal_fit(rated), number_of_entries(rated).alias("_n"))
            .where(F.col("_n") >= min_ratings))
     grid = fit.select(USER, "mu", "sigma",
                       F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
@@ -87,16 +103,24 @@ def rating_normal_curve(rated: DataFrame, points: int = CURVE_POINTS,
                     F.when(usable, density).alias("density")))
 
 
+def _rated_days(diary: DataFrame) -> DataFrame:
+    """Rows with a date, ``rating_sum`` and ``rated``: days of a daily aggregate, or single entries."""
+    if "rated" in diary.columns:
+        return diary.where(F.col("watched_date").isNotNull() & (F.col("rated") > 0))
+    return rated_diary(diary).select(USER, "watched_date", F.col("rating").alias("rating_sum"),
+                                     F.lit(1).cast("bigint").alias("rated"))
+
+
 def avg_rating_by_month(diary: DataFrame, min_films: int = 3) -> DataFrame:
     """Mean rating per month of year and scope; months with fewer than ``min_films`` dropped.
 
     Sums are taken per year first and rolled up to all time, which pools a
     month across years.
     """
-    yearly = (rated_diary(diary)
+    yearly = (_rated_days(diary)
               .groupBy(USER, watch_year("watched_date").alias("_y"),
                        F.month("watched_date").alias("month"))
-              .agg(F.sum("rating").alias("_s"), F.count(F.lit(1)).alias("films")))
+              .agg(F.sum("rating_sum").alias("_s"), F.sum("rated").alias("films")))
     scoped = roll_up_years(yearly, [USER, "month"], "_y", ["_s", "films"], SCOPE)
     return (scoped.where(F.col("films") >= min_films)
             .select(*UK, "month", month_abbrev("month").alias("month_name"),
@@ -106,9 +130,9 @@ def avg_rating_by_month(diary: DataFrame, min_films: int = 3) -> DataFrame:
 
 def avg_rating_by_watch_year(diary: DataFrame, min_films: int = 10) -> DataFrame:
     """Mean rating per watch year; years with fewer than ``min_films`` ratings dropped."""
-    return (rated_diary(diary)
+    return (_rated_days(diary)
             .groupBy(USER, watch_year("watched_date").alias("watch_year"))
-            .agg(F.avg("rating").alias("avg_rating"), F.count(F.lit(1)).alias("films"))
+            .agg((F.sum("rating_sum") / F.sum("rated")).alias("avg_rating"), F.sum("rated").alias("films"))
             .where(F.col("films") >= min_films))
 
 

@@ -1,8 +1,8 @@
 """The whole report: every section for every member and scope.
 
 ``build_report`` returns the manifest (section, scope, rows) of all
-sections as one plan, so Spark reuses the shared exchanges (the daily
-aggregate, the per-film counts) across sections.  ``write_report``
+sections as one plan over shared condensed forms of the diary, which is
+scanned once.  ``write_report``
 publishes each section as its own table partitioned by scope, in a new
 report version; a version becomes current only once all of its sections
 are written, so a stopped run never leaves a half-written report current.
@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Callable, Iterable
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,37 +24,57 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from viewlog.functions.exprs import ALL_TIME
 from viewlog.plans import activity, library, ratings as rt, rewatch, summary
-from viewlog.plans.base import USER
-from viewlog.session import scratch_path
+from viewlog.plans.base import USER, daily_with_undated, film_days, film_months, star_counts
+from viewlog.session import scratch_path, stored
 
 Tables = dict[str, DataFrame]
 
+# Condensed forms of the diary that a report's sections share.
+LAYERS = {"days": daily_with_undated, "film_months": film_months, "stars": star_counts}
+
+
+def with_layers(tables: Tables) -> Tables:
+    """``tables`` with the diary condensed once, in the grains that the sections need.
+
+    The only scan of the diary counts its entries per member, day, film and
+    rating; every layer comes from the stored result.
+    """
+    films = stored(film_days(tables["diary"]), "film-days")
+    return {**tables, "film_days": films,
+            **{name: stored(condense(films), name) for name, condense in LAYERS.items()}}
+
+
+def _on(layer: str, section: Callable[[DataFrame], DataFrame]) -> Callable[[Tables], DataFrame]:
+    """A section of the diary, taken from a layer where the tables have it."""
+    return lambda t: section(t.get(layer, t["diary"]))
+
+
 # Sections of the report, in page order, each computed from the tables.
 SECTIONS: dict[str, Callable[[Tables], DataFrame]] = {
-    "header_stats": lambda t: summary.header_stats(t["diary"]),
-    "diary_rating_distribution": lambda t: rt.diary_rating_distribution(t["diary"]),
-    "half_star_share": lambda t: rt.half_star_share(t["diary"]),
-    "rating_proportions": lambda t: rt.rating_proportions(_rated(t)),
-    "rating_normal_curve": lambda t: rt.rating_normal_curve(_rated(t)),
-    "avg_rating_by_month": lambda t: rt.avg_rating_by_month(t["diary"]),
-    "avg_rating_by_watch_year": lambda t: rt.avg_rating_by_watch_year(t["diary"]),
+    "header_stats": lambda t: summary.header_stats(t.get("film_days", t["diary"]), t.get("days")),
+    "diary_rating_distribution": _on("stars", rt.diary_rating_distribution),
+    "half_star_share": _on("stars", rt.half_star_share),
+    "rating_proportions": _on("stars", lambda diary: rt.rating_proportions(rt.viewings(diary))),
+    "rating_normal_curve": _on("stars", lambda diary: rt.rating_normal_curve(rt.viewings(diary))),
+    "avg_rating_by_month": _on("days", rt.avg_rating_by_month),
+    "avg_rating_by_watch_year": _on("days", rt.avg_rating_by_watch_year),
     "rated_by_release_year": lambda t: rt.rated_by_release_year(t["ratings"]),
     "avg_rating_by_release_year": lambda t: rt.avg_rating_by_release_year(t["ratings"]),
     "films_by_decade": lambda t: rt.films_by_decade(t["ratings"]),
     "avg_rating_by_decade": lambda t: rt.avg_rating_by_decade(t["ratings"]),
     "era_share": lambda t: rt.era_share(t["ratings"]),
-    "films_per_year": lambda t: activity.films_per_year(t["diary"]),
-    "films_per_month": lambda t: activity.films_per_month(t["diary"]),
-    "films_per_week": lambda t: activity.films_per_week(t["diary"]),
-    "films_by_weekday": lambda t: activity.films_by_weekday(t["diary"]),
-    "films_per_day": lambda t: activity.films_per_day(t["diary"]),
-    "activity_calendar": lambda t: activity.activity_calendar(t["diary"]),
-    "activity_grid": lambda t: activity.activity_grid(t["diary"]),
-    "month_start_weeks": lambda t: activity.month_start_weeks(t["diary"]),
-    "milestones": lambda t: activity.milestones(t["diary"]),
-    "most_rewatched": lambda t: rewatch.most_rewatched(t["diary"]),
-    "rewatches_by_year": lambda t: rewatch.rewatches_by_year(t["diary"]),
-    "rewatches_by_month": lambda t: rewatch.rewatches_by_month(t["diary"]),
+    "films_per_year": _on("days", activity.films_per_year),
+    "films_per_month": _on("days", activity.films_per_month),
+    "films_per_week": _on("days", activity.films_per_week),
+    "films_by_weekday": _on("days", activity.films_by_weekday),
+    "films_per_day": _on("days", activity.films_per_day),
+    "activity_calendar": _on("days", activity.activity_calendar),
+    "activity_grid": _on("days", activity.activity_grid),
+    "month_start_weeks": _on("days", activity.month_start_weeks),
+    "milestones": lambda t: activity.milestones(t.get("film_days", t["diary"]), days=t.get("days")),
+    "most_rewatched": _on("film_months", rewatch.most_rewatched),
+    "rewatches_by_year": _on("film_months", rewatch.rewatches_by_year),
+    "rewatches_by_month": _on("film_months", rewatch.rewatches_by_month),
     "watchlist_growth": lambda t: library.watchlist_growth(t["watchlist"], t["watched"]),
 }
 
@@ -67,10 +89,6 @@ MANIFEST_SCHEMA = "section string, scope string, rows bigint"
 PARALLEL_WRITES = 6
 
 
-def _rated(t: Tables) -> DataFrame:
-    return t["diary"].where(F.col("watched_date").isNotNull())
-
-
 def with_scope(df: DataFrame) -> DataFrame:
     """Sections without a scope column are filed under all time."""
     return df if "scope" in df.columns else df.withColumn("scope", F.lit(ALL_TIME))
@@ -94,19 +112,21 @@ def manifest(parts: dict[str, DataFrame]) -> DataFrame:
 
 
 def build_report(tables: Tables) -> DataFrame:
-    """Manifest of every section for every member and scope."""
-    return manifest(sections(tables))
+    """Manifest of every section for every member and scope; the diary is condensed when this is called."""
+    return manifest(sections(with_layers(tables)))
 
 
 def build_report_for_year(tables: Tables, year: int = 2025) -> DataFrame:
     """Manifest of one watch year's sections.
 
-    The diary is read for that year only, but for ``rewatches_by_month``: its
-    flags look at every year's entries.
+    ``rewatches_by_month`` looks at every year's entries for its flags; all other
+    sections see that year only.
     """
     scope = str(year)
     days = [F.lit(f"{scope}-{day}").cast("date") for day in ("01-01", "12-31")]
-    narrowed = {**tables, "diary": tables["diary"].where(F.col("watched_date").between(*days))}
+    tables = with_layers(tables)
+    narrowed = {name: rows.where(F.col("watched_date").between(*days)) if "watched_date" in rows.columns else rows
+                for name, rows in tables.items()}
     found = {**sections(narrowed, [s for s in YEAR_SECTIONS if s != "rewatches_by_month"]),
              **sections(tables, ["rewatches_by_month"])}
     return manifest({name: found[name].where(F.col("scope") == scope) for name in YEAR_SECTIONS})
@@ -133,12 +153,61 @@ class ReportStore:
     Nothing is rewritten or deleted: an interrupted refresh leaves an
     incomplete delta that readers ignore, and :meth:`compact` folds the
     deltas into a new base version.
+
+    :meth:`retire` removes the versions that this store object has written and
+    since replaced.  A reader of :meth:`reading` holds a lease, a small file
+    ``<root>/lease-<version>-<id>``, which keeps its version in place.  Versions of
+    earlier runs are never removed; :meth:`superseded` lists them.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._schemas: dict[str, str] = {}
+        self._written: list[str] = []
+
+    def _path(self, name: str) -> tuple:
+        """A path under the root and its file system, as Hadoop knows them."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def superseded(self) -> list[str]:
+        """Complete versions before the current one, oldest first."""
+        return self._marks(f"{self.root}/v*/_complete")[:-1]
+
+    @contextmanager
+    def reading(self, seconds: int = 24 * 3600) -> Iterator[str]:
+        """The current version, kept from removal until the block ends or the time is up."""
+        while True:
+            version = self._require(None)
+            files, lease = self._path(f"lease-{version}-{uuid.uuid4().hex}-{int(time.time()) + seconds}")
+            files.create(lease).close()
+            # A version that was removed meanwhile has lost its mark first.
+            if files.exists(self._path(f"v{version}/_complete")[1]):
+                break
+            files.delete(lease, False)
+        try:
+            yield version
+        finally:
+            files.delete(lease, False)
+
+    def _leased(self, version: str) -> bool:
+        files, pattern = self._path(f"lease-{version}-*")
+        return any(int(found.getPath().getName().rpartition("-")[2]) > time.time() for found in files.globStatus(pattern) or [])
+
+    def retire(self) -> list[str]:
+        """Remove the replaced versions that this object wrote and nobody reads; returns them."""
+        current, gone = self.current_version(), []
+        for version in [v for v in self._written if v != current and not self._leased(v)]:
+            files, mark = self._path(f"v{version}/_complete")
+            files.delete(mark, True)
+            if self._leased(version):  # a reader came in between
+                self._mark_complete(self._version_path(version), version)
+                continue
+            files.delete(mark.getParent(), True)
+            self._written.remove(version)
+            gone.append(version)
+        return gone
 
     def _version_path(self, version: str) -> str:
         return f"{self.root}/v{version}"
@@ -175,11 +244,11 @@ class ReportStore:
         The stored schema makes an empty table readable and keeps ``scope``
         text (partition values would otherwise be typed by inference).
         """
-        stored = self._schemas.get(path)
-        if stored is None:
-            stored = self.spark.read.text(f"{path}/_schema").first()["value"]
-            self._schemas[path] = stored
-        fields = [f for f in StructType.fromJson(json.loads(stored)).fields if f.name != "scope"]
+        known = self._schemas.get(path)
+        if known is None:
+            known = self.spark.read.text(f"{path}/_schema").first()["value"]
+            self._schemas[path] = known
+        fields = [f for f in StructType.fromJson(json.loads(known)).fields if f.name != "scope"]
         schema = StructType(fields + [StructField("scope", StringType())])
         return self.spark.read.schema(schema).parquet(path)
 
@@ -212,7 +281,8 @@ class ReportStore:
         def write(item) -> None:
             name, part = item
             df = part() if callable(part) else part
-            df.write.partitionBy("scope").parquet(f"{base}/{name}")
+            # Few files per scope, however many tasks computed it; large scopes are divided.
+            df.hint("rebalance", "scope").write.partitionBy("scope").parquet(f"{base}/{name}")
             (self.spark.createDataFrame([(df.schema.json(),)], "value string")
              .coalesce(1).write.text(f"{base}/{name}/_schema"))
             self._schemas[f"{base}/{name}"] = df.schema.json()
@@ -237,6 +307,7 @@ class ReportStore:
         base = self._version_path(version)
         self._write_all(base, parts, parallel_jobs)
         self._mark_complete(base, version)
+        self._written.append(version)
         return version
 
     def publish_delta(self, parts: dict[str, DataFrame | Callable[[], DataFrame]],
@@ -262,28 +333,15 @@ class ReportStore:
         return manifest({name: self.read(name, version) for name in SECTIONS})
 
 
-def write_report(tables: Tables, store: ReportStore, persist_diary: bool = False) -> DataFrame:
-    """Publish every section (a new complete version) and return its manifest read back.
+def _section_parts(tables: Tables) -> dict[str, Callable[[], DataFrame]]:
+    """A function for each section, so that concurrent jobs also plan them."""
+    layered = with_layers(tables)
+    return {name: (lambda name=name: with_scope(SECTIONS[name](layered))) for name in SECTIONS}
 
-    By default each section scans only the diary columns it needs (most
-    read two or three), which is what scales.  ``persist_diary`` caches the
-    diary's report columns for the duration instead, which pays off when the
-    diary fits comfortably in executor memory.
-    """
-    diary = tables["diary"].select(USER, "name", "year", "watched_date", "rating")
-    if persist_diary:
-        diary = diary.persist()
-    shared = {**tables, "diary": diary}
-
-    def section(name: str) -> Callable[[], DataFrame]:
-        return lambda: with_scope(SECTIONS[name](shared))
 
-    try:
-        version = store.publish({name: section(name) for name in SECTIONS})
-    finally:
-        if persist_diary:
-            diary.unpersist()
-    return store.manifest(version)
+def write_report(tables: Tables, store: ReportStore) -> DataFrame:
+    """Publish every section (a new complete version) and return its manifest read back."""
+    return store.manifest(store.publish(_section_parts(tables)))
 
 
 def refresh_report(tables: Tables, changed_users: DataFrame, store: ReportStore) -> DataFrame:
@@ -303,8 +361,5 @@ def refresh_report(tables: Tables, changed_users: DataFrame, store: ReportStore)
         rows.write.parquet(path)
         restricted[name] = store.spark.read.schema(rows.schema).parquet(path)
 
-    def fresh(name: str) -> Callable[[], DataFrame]:
-        return lambda: with_scope(SECTIONS[name](restricted))
-
-    store.publish_delta({name: fresh(name) for name in SECTIONS}, users)
+    store.publish_delta(_section_parts(restricted), users)
     return store.manifest()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from viewlog.functions.exprs import film_label, month_abbrev, percent, watch_year
 from viewlog.operators.scopes import roll_up_years
 from viewlog.operators.topk import top_k_per_group
-from viewlog.plans.base import SCOPE, UK, USER, dated
+from viewlog.plans.base import SCOPE, UK, USER, dated, number_of_entries
 
 FILM = ["name", "year"]
 
@@ -39,7 +39,7 @@ def most_rewatched(diary: DataFrame, k: int = 15, include_undated: bool = False)
     else:
         yearly = (_known_film(dated(diary))
                   .groupBy(USER, watch_year("watched_date").alias("_y"), *FILM)
-                  .agg(F.count(F.lit(1)).alias("watches")))
+                  .agg(number_of_entries(diary).alias("watches")))
         counts = (roll_up_years(yearly, [USER, *FILM], "_y", ["watches"], SCOPE)
                   .where(F.col("watches") > 1))
         ranked = top_k_per_group(counts, UK, order, k)
@@ -81,7 +81,7 @@ def _monthly_split(diary: DataFrame) -> DataFrame:
     """
     per_month = (dated(diary)
                  .groupBy(USER, *FILM, F.trunc("watched_date", "month").alias("_m"))
-                 .agg(F.count(F.lit(1)).alias("_n")))
+                 .agg(number_of_entries(diary).alias("_n")))
     total = F.sum("_n").over(Window.partitionBy(USER, *FILM))
     flagged = per_month.withColumn("_t", total)
     flagged = flagged.withColumn("_rw", F.coalesce(_watch_count("_t") > 1, F.lit(False)))

@@ -154,35 +154,46 @@ def _header_core(days: DataFrame) -> DataFrame:
     """Films, mean, multi-film days and both streaks per (user, scope).
 
     ``days`` is a scoped daily aggregate that may hold undated rows (under
-    all time), so members with only undated entries still get a row.
+    all time), so members with only undated entries still get a row.  One
+    window over a member's days numbers both kinds of run, and one aggregation
+    follows on the same partitioning, so the days are shuffled once.
     """
+    by_day = Window.partitionBy(*UK).orderBy("watched_date")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    day, sunday = day_ordinal("watched_date"), week_sunday("watched_date")
+    rows = days.withColumns({"_day": day, "_sunday": sunday, "_before": F.lag(day).over(by_day),
+                             "_last": F.lag(sunday).over(by_day)})
+    first_of_week = F.col("_last").isNull() | (F.col("_last") != F.col("_sunday"))
+    number, last_number = iso_week("_sunday"), iso_week("_last")
+    goes_on = ((number == last_number + 1)
+               | ((F.year("_sunday") == F.year("_last") + 1) & (number < last_number)))
+    rows = rows.withColumns({
+        "_day_start": F.when(F.coalesce(F.col("_day") != F.col("_before") + 1, F.lit(True)), F.col("_day")),
+        "_week": F.sum(F.when(F.col("_sunday").isNotNull() & first_of_week, 1).otherwise(0)).over(so_far),
+        "_week_breaks": first_of_week & ~F.coalesce(goes_on, F.lit(False))})
+    rows = rows.withColumns({
+        "_day_run": F.col("_day") - F.max("_day_start").over(so_far) + 1,
+        "_week_run": F.col("_week") - F.max(F.when(F.col("_week_breaks"), F.col("_week"))).over(so_far) + 1})
     is_dated = F.col("watched_date").isNotNull()
-    totals = days.groupBy(*UK).agg(
-        F.coalesce(F.sum(F.when(is_dated, F.col("entries"))), F.lit(0)).alias("films"),
+    longest = lambda run: F.coalesce(F.max(F.when(is_dated, F.col(run))), F.lit(0)).cast("int")
+    return rows.groupBy(*UK).agg(
+        F.coalesce(F.sum(F.when(is_dated, F.col("entries"))), F.lit(0)).cast("bigint").alias("films"),
         round_half_even(F.try_divide(F.sum(F.when(is_dated, F.col("rating_sum"))),
-                                     F.sum(F.when(is_dated, F.col("rated")))), 2)
-        .alias("avg_rating"),
-        F.count_if(is_dated & (F.col("named") >= 2)).alias("multi_film_days"))
-    dated_days = days.where(is_dated)
-    day_streak = _day_streak(dated_days, "day_streak")
-    week_streak = _week_number_streak(dated_days, "week_streak")
-    out = totals.join(day_streak, UK, "left").join(week_streak, UK, "left")
-    return out.select(
-        *UK, F.col("films").cast("bigint").alias("films"), "avg_rating",
-        F.coalesce("day_streak", F.lit(0)).cast("int").alias("day_streak"),
-        F.coalesce("week_streak", F.lit(0)).cast("int").alias("week_streak"),
-        F.col("multi_film_days").cast("bigint").alias("multi_film_days"))
-
-
-def header_stats(diary: DataFrame) -> DataFrame:
+                                     F.sum(F.when(is_dated, F.col("rated")))), 2).alias("avg_rating"),
+        longest("_day_run").alias("day_streak"), longest("_week_run").alias("week_streak"),
+        F.count_if(is_dated & (F.col("named") >= 2)).cast("bigint").alias("multi_film_days"))
+
+
+def header_stats(diary: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """The report header per member and scope.
 
     Every member with any diary row gets an all-time row (zeros and a null
     mean when nothing is dated); year scopes add pace and first/last film.
-    Everything but the first and last film comes from one daily aggregate
-    (one scan of the diary, its exchange reused by both streaks).
+    Everything but the first and last film comes from one daily aggregate,
+    which ``days`` may give where it exists already; the diary is scanned once
+    for each of the two parts.
     """
-    core = _header_core(scoped_days_with_undated(daily_with_undated(diary)))
+    core = _header_core(scoped_days_with_undated(daily_with_undated(diary if days is None else days)))
     ends = first_last_film(diary).drop("first_label", "last_label")
     in_year = F.col(SCOPE) != ALL_TIME
     return core.join(ends, UK, "left").select(
