@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlog.llm.shared import words_of
+from viewlog.llm.shared import stored, words_of
 
 FOUND = "n_words bigint, spans array<struct<start:bigint,end:bigint>>, items array<string>"
 
@@ -102,8 +102,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     still marks words but adds no id.  Other columns are ignored.
 
     The items are searched in blocks of about ``words_per_pass`` words, one
-    narrow pass over the documents for each, so memory does not grow with the
-    benchmark and nothing is shuffled.
+    narrow pass over the documents for each.  A pass is stored before the next
+    begins, so memory does not grow with the benchmark and nothing is shuffled.
     """
     items = benchmark.select(F.col(item_id_col).cast("string").alias("item"),
                              F.col(item_text_col).alias("text"))
@@ -139,4 +139,6 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10,
                     [id_col, "text", "n_words", "spans", "items"])
 
         found = found.mapInArrow(scan, f"`{id_col}` {id_type}, text string, {FOUND}")
+        if not last:  # so that no task ever holds the tables of two passes
+            found = stored(found, "passages")
     return found.drop("text")

@@ -2,7 +2,7 @@
 
 Documents are cut into full sequences and one shorter rest.  The rests are
 packed by their length histogram, longest first, each time into the pattern
-of pieces with the least room that still fits; the few resulting patterns are
+of pieces with the most room; the few resulting patterns are
 then joined back to the pieces by each piece's rank within its length.
 """
 
@@ -12,7 +12,7 @@ import json
 import os
 import re
 import zlib
-from bisect import bisect_left, insort
+from bisect import insort
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache, partial
@@ -153,9 +153,9 @@ def cut_documents(docs: DataFrame, tokenizer_path: str | None = None, length: in
 def packing_patterns(counts: dict[int, int], length: int) -> list[tuple[tuple[int, ...], int]]:
     """Patterns of piece lengths that fill sequences, and how often each is used.
 
-    Takes lengths longest first.  All pieces of a length go into the open
-    patterns with the least room that still holds one; what is left opens new
-    patterns, as many to a sequence as fit.
+    Takes lengths longest first.  Each piece goes into the shortest pack, the
+    open pattern with the most room; where even that has none for it, it opens
+    a new one.
     """
     open_patterns: dict[int, list[tuple[tuple[int, ...], int]]] = defaultdict(list)
     rooms: list[int] = []
@@ -168,17 +168,18 @@ def packing_patterns(counts: dict[int, int], length: int) -> list[tuple[tuple[in
     for size in sorted(counts, reverse=True):
         left = counts[size]
         while left:
-            at = bisect_left(rooms, size)
-            if at == len(rooms):
+            if not rooms or rooms[-1] < size:
                 each = min(length // size, left)
                 put((size,) * each, left // each, length - each * size)
                 left %= each
                 continue
-            room = rooms[at]
+            room = rooms[-1]
             pattern, count = open_patterns[room].pop()
             if not open_patterns[room]:
-                rooms.pop(at)
-            each = min(room // size, left)
+                rooms.pop()
+            # These packs stay the shortest until their room is down to that of the next.
+            even = (room - (rooms[-1] if rooms else 0)) // size
+            each = max(1, min(even, left // count))
             used = min(count, left // each)
             put(pattern + (size,) * each, used, room - each * size)
             if count > used:

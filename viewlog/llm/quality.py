@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from viewlog.llm.sampling import labelled_sample
 
@@ -209,7 +210,7 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     columns = keep or [id_col]
-    fields = docs.select(*columns).schema.simpleString().removeprefix("struct<").removesuffix(">")
+    schema = StructType([*docs.select(*columns).schema.fields, StructField("score", DoubleType())])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = TokenNumbers()
@@ -218,4 +219,4 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(shared.value.network.probabilities(means))],
                                              [*columns, "score"])
 
-    return docs.select(*columns, F.col(text_col).alias("scored_text")).mapInArrow(scan, f"{fields}, score double")
+    return docs.select(*columns, F.col(text_col).alias("scored_text")).mapInArrow(scan, schema)

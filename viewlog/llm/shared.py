@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
 
-from viewlog.session import scratch_path
+from viewlog.session import stored
+
+__all__ = ["WORD_BYTES", "mixed", "shingle_hashes", "stored", "words_of"]
 
 #: Lower-cases A-Z and turns every other ASCII character but a-z and 0-9 into
 #: a space; bytes of non-ASCII characters stay, so they are parts of words.
@@ -17,18 +18,6 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WORD_BASE = np.uint64(0x100000001B3)
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to the cluster's shared checkpoint folder and read it back.
-
-    The result has no lineage, so a lost executor costs no recomputation of
-    what came before.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def words_of(text: str | None) -> list[bytes]:
     """The words of a text, lower-cased, as UTF-8; a null text has none."""
     return text.encode().translate(WORD_BYTES).split() if text else []

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,25 +23,41 @@ from pyspark.sql import functions as F
 #: How the byte-level vocabularies divide a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space too long for the rules above, which step back through it one by one.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
+
 
 @lru_cache(maxsize=2)
-def encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The encoding of a rank file, and each token's number of bytes."""
+def encoding(path: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding, np.ndarray]:
+    """The encoding of a rank file, one that takes each text for white space, and each token's bytes."""
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
     sizes = np.zeros(max(ranks.values()) + 1, np.int64)
     for token, rank in ranks.items():
         sizes[rank] = len(token)
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), sizes
+    coder, spaces = (tiktoken.Encoding(name, pat_str=rule, mergeable_ranks=ranks, special_tokens={})
+                     for name, rule in (("ranks", SPLIT), ("spaces", r"\s+")))
+    return coder, spaces, sizes
+
+
+def token_bytes(text: str, path: str) -> np.ndarray:
+    """The number of bytes of each token of the whole text."""
+    coder, spaces, sizes = encoding(path)
+    parts, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        # The last character goes with what follows, as in shorter runs.
+        end = run.end() - (run.end() < len(text))
+        parts += [coder.encode_to_numpy(text[at:run.start()]), spaces.encode_to_numpy(text[run.start():end])]
+        at = end
+    return sizes[np.concatenate([*parts, coder.encode_to_numpy(text[at:])])]
 
 
 def section_tokens(text: str, separator: str, path: str) -> tuple[list[int], list[int], list[int]]:
     """First character, characters and tokens of each section; a separator ends the section before it."""
-    coder, sizes = encoding(path)
     sections = text.split(separator)
     ended = [s + separator for s in sections[:-1]] + sections[-1:]
     ends = np.cumsum([len(s.encode()) for s in ended])
-    tokens = sizes[coder.encode_to_numpy(text)]
+    tokens = token_bytes(text, path)
     starts = np.cumsum(tokens) - tokens
     counts = np.bincount(np.searchsorted(ends, starts, "right"), minlength=len(ended))
     lengths = np.array([len(s) for s in ended])
