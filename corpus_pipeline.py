@@ -21,46 +21,57 @@ from viewlog.llm.secrets import redact_secrets
 from viewlog.llm.shared import stored
 
 
-def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
-    labels = jobs.table(spark, sf_dir, "labels").where(jobs.id_remainder(5) != 0)
-    scored = score_quality(docs, fit_quality(docs, labels), keep=docs.columns)
-    return scored.where(F.col("score") >= jobs.PREDICTED_FROM).select(*docs.columns)
+def as_rows(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and the whole row as ``document``, so that no other column's name matters.
+
+    ``row_key`` is a 128-bit hash that only rows of equal id and text share.
+    """
+    parts = [F.coalesce(part, F.lit("none")) for part in (F.md5("text"), F.col("doc_id").cast("string"))]
+    return docs.select("doc_id", "text", F.struct("*").alias("document"), F.unhex(F.md5(F.concat_ws(" ", *parts))).alias("row_key"))
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``row_key``, a hash that only rows of equal id and text share."""
-    return docs.withColumn("row_key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text"))
+def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that the quality classifier rejects.
+
+    Null and empty texts are scored like others, so the labels decide on them.
+    """
+    labels = jobs.table(spark, sf_dir, "labels").where(jobs.id_remainder(5) != 0)
+    scored = score_quality(as_rows(docs), fit_quality(docs, labels), keep=["document"])
+    return scored.where(F.col("score") >= jobs.PREDICTED_FROM).select("document.*")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near-copies.
 
     One without an id is kept only where its whole class has none.  Rows of
-    equal id and text are one document.
+    equal id and text are one document.  Empty texts are copies of each other,
+    null ones of none.
     """
-    keyed = with_row_key(docs)
+    keyed = as_rows(docs)
     classes = near_duplicates(keyed, id_col="row_key").distinct()
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
     kept = (keyed.select("row_key", "doc_id").join(classes, "row_key")
             .groupBy("class_id").agg(F.min(order)["row_key"].alias("row_key")).select("row_key"))
-    return keyed.dropDuplicates(["row_key"]).join(kept, "row_key", "left_semi").select(*docs.columns)
+    return (keyed.select("row_key", "document").dropDuplicates(["row_key"]).join(kept, "row_key", "left_semi")
+            .select("document.*"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat a passage of a benchmark item."""
-    keyed = with_row_key(docs)
+    """Drop documents that repeat a passage of a benchmark item; null and empty texts repeat none."""
+    keyed = as_rows(docs)
     found = find_passages(keyed, jobs.table(spark, sf_dir, "benchmark"), id_col="row_key").where(F.size("spans") > 0)
-    return keyed.join(found.select("row_key").distinct(), "row_key", "left_anti").select(*docs.columns)
+    return (keyed.select("row_key", "document").join(found.select("row_key").distinct(), "row_key", "left_anti")
+            .select("document.*"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials in the texts by a mark."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    """Replace credentials in the texts by a mark; every document stays, null and empty ones as they are."""
+    clean = redact_secrets(docs)
+    return clean.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else clean
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in training sequences."""
+    """Place every document in training sequences; a null or empty text is its end mark alone."""
     return pack_documents(docs)
 
 
