@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 from viewlog.llm.decontamination import find_passages
 from viewlog.llm.licences import recognise_licences
 from viewlog.llm.near_duplicates import near_duplicates
-from viewlog.llm.packing import cut_documents, pack_documents
-from viewlog.llm.token_counts import count_section_tokens
+from viewlog.llm.packing import cut_documents, pack_documents, packing_patterns
+from viewlog.llm.token_counts import count_section_tokens, encoding, token_bytes
 
 DOCS = "doc_id bigint, text string, spans string, bucket string"
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -189,3 +189,22 @@ copyright notice and this permission notice appear in all copies.""",
              for header in headers.values() for first, mark, last in [("# ", "# ", "import os"), ("/* ", " * ", " */")]]
     found = [r["licences"] for r in recognise_licences(documents(spark, texts)).orderBy("doc_id").collect()]
     assert found == [[name] for name in headers for _ in range(2)]
+
+
+def test_section_tokens_of_long_white_space(spark):
+    """Runs too long for the encoder's own rules give the tokens of shorter ones."""
+    coder, spaces, sizes = encoding(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    for gap in (" " * 20_000, "\n" * 10_001, "\t \n" * 5_000, "\x1c" + " " * 12_000, "　" * 11_000):
+        for text in (f"one{gap}two", gap, f"{gap}x", f"one {gap}"):
+            assert token_bytes(text, path).tolist() == sizes[coder.encode_to_numpy(text)].tolist()
+    long = f"one{' ' * 1_200_000}two\n" + "\n" * 1_200_000
+    rows = count_section_tokens(documents(spark, [long])).agg({"length": "sum", "tokens": "sum"}).first()
+    assert rows["sum(length)"] == len(long) and rows["sum(tokens)"] > 0
+
+
+def test_pieces_go_into_the_roomiest_pattern():
+    # The least room that fits would put 3 beside 6.
+    assert sorted(packing_patterns({6: 1, 5: 1, 3: 1}, 10)) == [((5, 3), 1), ((6,), 1)]
+    assert packing_patterns({4: 5}, 10) in ([((4, 4), 2), ((4,), 1)], [((4,), 1), ((4, 4), 2)])
+    assert packing_patterns({}, 10) == []
