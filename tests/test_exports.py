@@ -9,6 +9,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from viewlog import jobs
 from viewlog.plans import exports
 from viewlog.sources import tables as src
 
@@ -133,3 +134,10 @@ def test_odd_cells_do_not_stop_other_files(spark):
     rows = {r["name"]: r for r in typed_records(split, ["upload_id"]).collect()}
     assert rows["Long"]["tags"] == long_tag and rows["Huge"]["year"] is None
     assert rows["Tab"]["year"] == 1999 and rows["Tab"]["date"] == dt.date(2024, 1, 2)
+
+
+def test_no_accepted_upload_gives_no_rows(spark, tmp_path):
+    uploads(spark, [BAD_FRACTION, BAD_FRACTION]).write.parquet(str(tmp_path / "export_uploads.parquet"))
+    assert jobs.ingest_exports(spark, str(tmp_path)).count() == 0
+    assert jobs.preview_uploaded_diaries(spark, str(tmp_path)).count() == 0
+    assert jobs.quarantine_bad_uploads(spark, str(tmp_path)).count() == 2
