@@ -141,3 +141,25 @@ def test_no_accepted_upload_gives_no_rows(spark, tmp_path):
     assert jobs.ingest_exports(spark, str(tmp_path)).count() == 0
     assert jobs.preview_uploaded_diaries(spark, str(tmp_path)).count() == 0
     assert jobs.quarantine_bad_uploads(spark, str(tmp_path)).count() == 2
+
+
+def test_report_of_a_plain_export_folder(spark, tmp_path):
+    """The films are made up for the test."""
+    files = {"diary.csv": " Date ,Name,Year,Film Link,Rating,Rewatch,Tags,Watched Date\n"
+                          '2024-03-02,"Tide, Part\nOne",1999,l/1,4.5,,,2024-03-01\n2024-03-03,Harbor,2001,l/2,3,,,2024-03-02',
+             "ratings.csv": "Date,Name,Year,Film Link,Rating\n2024-03-02,Harbor,2001,l/2,3\n",
+             "watched.csv": "Date,Name,Year,Film Link\n2024-03-02,Harbor,2001,l/2\n", "watchlist.csv": "Date,Name,Year,Film Link\n"}
+    folders = {}
+    for user, changes in {5: {}, 6: {"watchlist.csv": None}, 7: {"watched.csv": "Name,Year\nA,19 99\n"}}.items():
+        folder = tmp_path / f"my export {user}"
+        folder.mkdir()
+        for name, text in (files | changes | {"notes.txt": "not an export"}).items():
+            if text is not None:
+                (folder / name).write_text(text)
+        folders[user] = str(folder)
+    tables = exports.folder_tables(spark, folders)
+    assert [tuple(r) for r in tables["diary"].select("user_id", "name", "year").orderBy("year").collect()] == [
+        (5, "Tide, Part\nOne", 1999), (5, "Harbor", 2001)]
+    assert [df.count() for df in tables.values()] == [2, 1, 1, 0]
+    shown = {(r["user_id"], r["scope"], r["section"]): r["rows"] for r in jobs.report_export_folder(spark, folders).collect()}
+    assert {key[0] for key in shown} == {5} and shown[5, "all-time", "films_per_year"] == 1 and shown[5, "2024", "films_per_month"] == 12

@@ -335,6 +335,15 @@ def publish_member_pages(spark: SparkSession, root: str, out: str | None = None)
     return pages.publish_member_pages(report_tables(spark, root), store)
 
 
+def report_export_folder(spark: SparkSession, folders: dict[int, str], out: str | None = None) -> DataFrame:
+    """The report pages of members' export folders as downloaded, each member on their own.
+
+    ``folders`` maps each member's id to a plain folder of four CSV files; other tables are not read.
+    """
+    store = report.ReportStore(spark, out or scratch_path(spark, "folder-pages"))
+    return pages.publish_member_pages(exports.folder_tables(spark, folders), store)
+
+
 # Export uploads
 
 def parsed_uploads(spark: SparkSession, root: str) -> DataFrame:
@@ -389,8 +398,5 @@ def refresh_report_incremental(spark: SparkSession, root: str, out: str | None =
     split = parsed_uploads(spark, root)
     # A stopped run may have left merged tables behind, so each run writes its own.
     merged = upsert_latest_exports(spark, root, f"{base}/merged-{uuid.uuid4().hex}", split)
-    tables = {"diary": exports.merged_table(merged, "diary_entries"),
-              "ratings": exports.merged_table(merged, "film_ratings"),
-              "watched": exports.merged_table(merged, "watched_films"),
-              "watchlist": exports.merged_table(merged, "watchlist_entries")}
+    tables = {name: exports.merged_table(merged, table) for name, table in exports.REPORT_TABLES.items()}
     return report.refresh_report(tables, exports.uploading_members(split), store)

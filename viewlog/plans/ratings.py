@@ -111,9 +111,11 @@ def _rated_days(diary: DataFrame) -> DataFrame:
                                      F.lit(1).cast("bigint").alias("rated"))
 
 
-def avg_rating_by_month(diary: DataFrame, min_films: int = 3) -> DataFrame:
+def avg_rating_by_month(diary: DataFrame, min_films: int = 3, digits: int | None = None) -> DataFrame:
     """Mean rating per month of year and scope; months with fewer than ``min_films`` dropped.
 
+    ``digits`` rounds the mean, half to even; by default it stays as it is.
+
     Sums are taken per year first and rolled up to all time, which pools a
     month across years.
     """
@@ -122,9 +124,10 @@ def avg_rating_by_month(diary: DataFrame, min_films: int = 3) -> DataFrame:
                        F.month("watched_date").alias("month"))
               .agg(F.sum("rating_sum").alias("_s"), F.sum("rated").alias("films")))
     scoped = roll_up_years(yearly, [USER, "month"], "_y", ["_s", "films"], SCOPE)
+    mean = F.col("_s") / F.col("films")
     return (scoped.where(F.col("films") >= min_films)
             .select(*UK, "month", month_abbrev("month").alias("month_name"),
-                    (F.col("_s") / F.col("films")).alias("avg_rating"),
+                    (mean if digits is None else round_half_even(mean, digits)).alias("avg_rating"),
                     F.col("films").cast("bigint").alias("films")))
 
 
