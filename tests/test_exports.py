@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from viewlog import jobs
 from viewlog.plans import exports
 from viewlog.sources import tables as src
+from viewlog.sources.export_csv import read_large_exports, split_exports, typed_records
 
 UPLOAD_SCHEMA = ("upload_id bigint, user_id bigint, file_name string, exported_at timestamp_ntz, "
                  "received_at timestamp_ntz, content string")
@@ -163,3 +164,27 @@ def test_report_of_a_plain_export_folder(spark, tmp_path):
     assert [df.count() for df in tables.values()] == [2, 1, 1, 0]
     shown = {(r["user_id"], r["scope"], r["section"]): r["rows"] for r in jobs.report_export_folder(spark, folders).collect()}
     assert {key[0] for key in shown} == {5} and shown[5, "all-time", "films_per_year"] == 1 and shown[5, "2024", "films_per_month"] == 12
+
+
+def test_a_large_export_divided_anywhere_gives_the_same_rows(spark, tmp_path):
+    """The films are made up for the test; nearly every title holds quotes and line breaks."""
+    titles = ['Two\nLines', 'He said ""hi""\n\n', ',\n"",\n', "plain", "\n" * 30, "é" * 40]
+    lines = [f'"{titles[n % 6]}",{1950 + n % 70},"{n}\r\n",' for n in range(300)]
+    text = "Name,Year,Tags,Rating\n" + "\n".join(lines)
+    (tmp_path / "large.csv").write_text(text, newline="")
+    (tmp_path / "bad.csv").write_text(text + "\nlast,19.5,,\n", newline="")
+    names = ["name", "year", "tags"]
+    whole = spark.createDataFrame([(text,)], "content string")
+    expected = sorted(tuple(r) for r in typed_records(split_exports(whole), []).select(*names).collect())
+    old = {key: spark.conf.get(key) for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for size in (61, 997):
+            for key in old:
+                spark.conf.set(key, size)
+            rows = read_large_exports(spark, str(tmp_path / "*.csv"), records_held=7)
+            found = typed_records(rows, ["file"])
+            assert sorted(tuple(r)[1:] for r in found.select("file", *names).collect()) == expected
+            assert {r["file"].rpartition("/")[2] for r in rows.where("not accepted").collect()} == {"bad.csv"}
+    finally:
+        for key, value in old.items():
+            spark.conf.set(key, value)
