@@ -6,7 +6,9 @@ import pytest
 
 from tests.comparison import compare, duck_connection
 from viewlog import jobs
-from viewlog.plans import activity, entries, film_pages, library, platform, ratings, rewatch, summary, watchlist
+from viewlog.plans import (
+    activity, entries, film_pages, library, matching, platform, ratings, rewatch, summary, watchlist,
+)
 
 CASES = [
     (jobs.films_per_year, activity.FILMS_PER_YEAR_SQL),
@@ -59,6 +61,7 @@ CASES = [
     (jobs.library_totals, library.LIBRARY_TOTALS_SQL),
     (jobs.watchlist_conversion, watchlist.WATCHLIST_CONVERSION_SQL),
     (jobs.rating_drift, entries.RATING_DRIFT_SQL),
+    (jobs.rating_generosity, matching.RATING_GENEROSITY_SQL),
     (jobs.tag_counts, entries.TAG_COUNTS_SQL),
     (jobs.repair_film_identities, film_pages.REPAIR_FILM_IDENTITIES_SQL),
     (jobs.platform_rating_distribution, platform.PLATFORM_RATING_DISTRIBUTION_SQL),

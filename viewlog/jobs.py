@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from viewlog.functions.exprs import ERA_AS_OF_YEAR
 from viewlog.plans import (
-    activity, approx, entries, exports, film_pages, library, pages, platform, ratings as rt, report, rewatch,
+    activity, approx, entries, exports, film_pages, library, matching, pages, platform, ratings as rt, report, rewatch,
     summary, watchlist,
 )
 from viewlog.session import scratch_path, stored
@@ -300,6 +300,10 @@ def watched_without_diary(spark: SparkSession, root: str) -> DataFrame:
     return platform.watched_without_diary(src.watched(spark, root), src.diary(spark, root))
 
 
+def rating_generosity(spark: SparkSession, root: str) -> DataFrame:
+    return matching.rating_generosity(src.ratings(spark, root))
+
+
 # Approximate
 
 def approx_distinct_films_by_user(spark: SparkSession, root: str) -> DataFrame:
