@@ -7,7 +7,8 @@ import pytest
 from tests.comparison import compare, duck_connection
 from viewlog import jobs
 from viewlog.plans import (
-    activity, entries, film_pages, library, matching, platform, ratings, rewatch, summary, watchlist,
+    activity, entries, film_pages, library, matching, platform, ratings, recommendations, rewatch, summary,
+    watchlist,
 )
 
 CASES = [
@@ -62,6 +63,7 @@ CASES = [
     (jobs.watchlist_conversion, watchlist.WATCHLIST_CONVERSION_SQL),
     (jobs.rating_drift, entries.RATING_DRIFT_SQL),
     (jobs.rating_generosity, matching.RATING_GENEROSITY_SQL),
+    (jobs.similar_films, recommendations.SIMILAR_FILMS_SQL),
     (jobs.tag_counts, entries.TAG_COUNTS_SQL),
     (jobs.repair_film_identities, film_pages.REPAIR_FILM_IDENTITIES_SQL),
     (jobs.platform_rating_distribution, platform.PLATFORM_RATING_DISTRIBUTION_SQL),

@@ -8,6 +8,7 @@ a fresh folder under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 
 from viewlog.functions.exprs import ERA_AS_OF_YEAR
 from viewlog.plans import (
-    activity, approx, entries, exports, film_pages, library, matching, pages, platform, ratings as rt, report, rewatch,
-    summary, watchlist,
+    activity, approx, entries, export_files, exports, favourites, film_pages, library, matching, pages, platform,
+    ratings as rt, recommendations, report, rewatch, summary, watchlist,
 )
 from viewlog.session import scratch_path, stored
 from viewlog.sources import tables as src
@@ -304,6 +305,18 @@ def rating_generosity(spark: SparkSession, root: str) -> DataFrame:
     return matching.rating_generosity(src.ratings(spark, root))
 
 
+def film_fans(spark: SparkSession, root: str) -> DataFrame:
+    return favourites.film_fans(src.members(spark, root), list(film_tables(spark, root).values()))
+
+
+def recommend_films(spark: SparkSession, root: str, as_of: dt.date = dt.date(2022, 1, 1)) -> DataFrame:
+    return recommendations.recommend_films(src.ratings(spark, root), src.watched(spark, root), as_of)
+
+
+def similar_films(spark: SparkSession, root: str) -> DataFrame:
+    return recommendations.similar_films(src.ratings(spark, root))
+
+
 # Approximate
 
 def approx_distinct_films_by_user(spark: SparkSession, root: str) -> DataFrame:
@@ -348,6 +361,16 @@ def report_export_folder(spark: SparkSession, folders: dict[int, str], out: str
     return pages.publish_member_pages(exports.folder_tables(spark, folders), store)
 
 
+def write_member_exports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write every member's rows as export files and read the files back.
+
+    Unlike other jobs it may be given a folder with earlier exports, which the new ones replace.
+    """
+    path = out or scratch_path(spark, "member-exports")
+    export_files.write_member_exports(film_tables(spark, root), path)
+    return export_files.member_exports(spark, path)
+
+
 # Export uploads
 
 def parsed_uploads(spark: SparkSession, root: str) -> DataFrame:
