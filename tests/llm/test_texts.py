@@ -191,6 +191,82 @@ copyright notice and this permission notice appear in all copies.""",
     assert found == [[name] for name in headers for _ in range(2)]
 
 
+GNU_HEADER = """This {} is free software; you can redistribute it and/or
+modify it under the terms of the GNU {}
+License {}
+
+This is distributed in the hope that it will be useful."""
+FOUNDATION = "as published by the Free Software\nFoundation"
+STATED = {
+    "LGPL-2.1-or-later": GNU_HEADER.format("library", "Lesser General Public", FOUNDATION + "; either\nversion 2.1 of the"
+                                           " License, or (at your option) any later version."),
+    "AGPL-3.0-or-later": GNU_HEADER.format("program", "Affero General Public", FOUNDATION + ", either version 3 of the\n"
+                                           "License, or (at your option) any later version."),
+    "GPL-2.0-only": GNU_HEADER.format("program", "General Public", "version 2 " + FOUNDATION + "."),
+    "GPL-3.0-only": GNU_HEADER.format("program", "General Public", FOUNDATION + ", version 3 of the License."),
+    "LGPL-3.0-only": GNU_HEADER.format("library", "Lesser General Public", FOUNDATION + "; version 3 of the License."),
+    "Zlib": """Permission is granted to anyone to use this software for any purpose,
+including commercial applications, and to alter it and redistribute it
+freely, subject to the following restrictions:""",
+    "BSL-1.0": "Distributed under the Boost Software License, Version 1.0.",
+    "EPL-2.0": """This program and the accompanying materials are made
+available under the terms of the Eclipse Public License 2.0
+which is available at https://www.eclipse.org/legal/epl-2.0/""",
+    "CC0-1.0": """To the extent possible under law, the author has waived all copyright
+and related or neighboring rights to this work.""",
+    "MIT": "This project is licensed under the MIT License - see the [LICENSE](LICENSE.md) file for details.",
+    "BSD-3-Clause": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+ * Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+ * Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+ * Neither the name of Example Films Inc. nor the names of its contributors may
+   be used to endorse or promote products derived from this software without
+   specific prior written permission.""",
+}
+
+
+def test_licences_equal_those_put_into_texts(spark):
+    """Notices shuffled among other sentences; each text must state exactly the licences dealt to it."""
+    random = np.random.default_rng(5)
+    texts, dealt = [], []
+    for n in range(60):
+        names = [str(name) for name in random.choice(list(STATED), n % 4, replace=False)]
+        blocks = [STATED[name] for name in names] + ["The licence of a film is not a permission.", "Copyright 2020 A. Author"]
+        random.shuffle(blocks)
+        comment = ["", "# ", " * ", "// "][n % 3 if "BSD-3-Clause" in names else n % 4]
+        texts.append("\n\n".join(blocks).replace("\n", "\n" + comment))
+        dealt.append(sorted(names))
+    for name, text in STATED.items():
+        texts.append(f"Copyright (c) 2020 Example Films Inc.\n{text}" if len(texts) % 2 else f"(C) 1999 A. Author\n{text}")
+        dealt.append([name])
+    found = [r["licences"] for r in recognise_licences(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert found == dealt
+
+
+def test_declared_licence_names(spark):
+    names = {"// SPDX-License-Identifier: GPL-2.0": ["GPL-2.0-only"], "# SPDX-License-Identifier: GPL-2.0+": ["GPL-2.0-or-later"],
+             "/* SPDX-License-Identifier: (MIT OR Apache-2.0) */": ["Apache-2.0", "MIT"],
+             "<!-- SPDX-License-Identifier: LGPL-2.1-only WITH some-exception -->": ["LGPL-2.1-only"],
+             "SPDX-License-Identifier: Unheard-Of": [], "SPDX-License-Identifier:": [], "MIT": []}
+    found = recognise_licences(documents(spark, [f"import os\n{text}\nx = 1" for text in names])).orderBy("doc_id").collect()
+    assert [r["licences"] for r in found] == list(names.values())
+
+
+def test_own_licence_sentences_on_odd_texts(spark):
+    """Sentences of a caller count without any of the usual words; very long and repeated texts and no rows work."""
+    own = {"House": "Films of this house may be shown by {} on Sundays", "Free": "Show it"}
+    rules = [("House-1", ["House"]), ("Free-1", ["Free"])]
+    long = "filler words. " * 150_000 + "Show it!"
+    texts = ["Films of this house may be shown by anybody, anywhere on Sundays. Show it.", long, long, "", None, "Show it now"]
+    found = recognise_licences(documents(spark, texts), own, rules).orderBy("doc_id").collect()
+    assert [r["licences"] for r in found] == [["Free-1", "House-1"], ["Free-1"], ["Free-1"], [], [], []]
+    assert recognise_licences(documents(spark, texts).limit(0)).count() == 0
+
+
 def test_section_tokens_of_long_white_space(spark):
     """Runs too long for the encoder's own rules give the tokens of shorter ones."""
     coder, spaces, sizes = encoding(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
