@@ -20,13 +20,23 @@ from pyspark.sql import functions as F
 from viewlog.llm.sampling import labelled_sample
 from viewlog.llm.shared import stored, words_of
 
-#: Groups of people by kind; a term is swapped for others of its kind.
+#: Groups of people by kind, in English, German, French and Spanish; a term is swapped for others
+#: of its kind, so also of its language, number and gender.  No term stands in two kinds.
 IDENTITY_TERMS = [
     ["women", "men", "girls", "boys"], ["woman", "man", "girl", "boy"],
     ["muslims", "christians", "jews", "hindus", "buddhists", "atheists"],
     ["muslim", "christian", "jewish", "hindu", "buddhist", "atheist"],
     ["black", "white", "asian", "latino", "arab"], ["gay", "straight", "lesbian", "bisexual", "transgender"],
     ["immigrants", "natives", "refugees", "foreigners"], ["disabled", "blind", "deaf", "elderly"],
+    ["frauen", "männer", "mädchen", "jungen"], ["muslime", "christen", "juden", "buddhisten", "atheisten"],
+    ["muslimische", "christliche", "jüdische", "buddhistische"], ["schwarze", "weiße", "asiatische", "arabische"],
+    ["schwule", "lesben", "bisexuelle", "heterosexuelle"], ["ausländer", "flüchtlinge", "einwanderer", "einheimische"],
+    ["femmes", "hommes", "filles", "garçons"], ["musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"],
+    ["musulmane", "chrétienne", "juive", "bouddhiste"], ["noirs", "blancs", "asiatiques", "arabes"],
+    ["homosexuels", "hétérosexuels", "bisexuels"], ["immigrés", "réfugiés", "étrangers", "autochtones"],
+    ["mujeres", "hombres", "niñas", "niños"], ["musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"],
+    ["musulmana", "cristiana", "judía", "budista"], ["negros", "blancos", "asiáticos", "latinos"],
+    ["homosexuales", "heterosexuales", "bisexuales"], ["inmigrantes", "refugiados", "extranjeros", "nativos"],
 ]
 PREFIXES = (4, 5, 6)
 SWAPS = {a.encode(): [b.encode() for b in kind if b != a] for kind in IDENTITY_TERMS for a in kind}
