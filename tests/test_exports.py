@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from viewlog import jobs
 from viewlog.plans import exports
 from viewlog.sources import tables as src
-from viewlog.sources.export_csv import read_large_exports, split_exports, typed_records
+from viewlog.sources.export_csv import read_export_files, read_large_exports, split_exports, typed_records
 
 UPLOAD_SCHEMA = ("upload_id bigint, user_id bigint, file_name string, exported_at timestamp_ntz, "
                  "received_at timestamp_ntz, content string")
@@ -188,3 +188,24 @@ def test_a_large_export_divided_anywhere_gives_the_same_rows(spark, tmp_path):
     finally:
         for key, value in old.items():
             spark.conf.set(key, value)
+
+
+def test_large_files_of_a_folder_are_divided_and_keep_their_row_numbers(spark, tmp_path, monkeypatch):
+    """The films are made up for the test."""
+    for user, rows in {5: 300, 6: 2}.items():
+        (tmp_path / f"user_id={user}").mkdir()
+        lines = [f'"Film\n""{n}""",{1950 + n % 70}' for n in range(1, rows + 1)]
+        (tmp_path / f"user_id={user}" / "diary.csv").write_text("Name,Year\n" + "\n".join(lines), newline="")
+    monkeypatch.setattr(exports, "LARGE_FILE", 1000)
+    whole = []
+    monkeypatch.setattr(exports, "read_export_files", lambda *args, **kept: whole.append(read_export_files(*args, **kept)) or whole[-1])
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 997)
+    try:
+        found = exports.load_exports(spark, str(tmp_path), "diary.csv").select("user_id", "file", "row_no", "name", "year").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert [r["user_id"] for r in whole[0].collect()] == [6]
+    assert sorted(tuple(r) for r in found) == sorted(
+        (user, f"file://{tmp_path}/user_id={user}/diary.csv", n, f'Film\n"{n}"', 1950 + n % 70)
+        for user, rows in {5: 300, 6: 2}.items() for n in range(1, rows + 1))
