@@ -55,3 +55,9 @@ def test_report_sections_share_one_scan_of_the_diary(spark, sf0001):
     layered = report.with_layers(tables)
     for name, section in report.SECTIONS.items():
         assert "diary_entries" not in _plan(section(layered)), name
+
+
+def test_day_streaks_sort_a_members_days_once_for_all_scopes(spark, sf0001):
+    plan = _plan(jobs.longest_day_streak(spark, sf0001))  # printed from the last step to the first
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.index("Generate") < plan.index("Window")

@@ -35,3 +35,12 @@ def longest_run(df: DataFrame, keys: Sequence[str], ordinal: str, out: str = "lo
     return (runs(df, keys, ordinal, distinct)
             .groupBy(*keys)
             .agg(F.max("length").cast("int").alias(out)))
+
+
+def day_runs(days: DataFrame, key: str = "user_id", day: str = "watched_date") -> DataFrame:
+    """Distinct days per ``key``, each with the first day of its run of consecutive days, ``run_start``."""
+    in_order = Window.partitionBy(key).orderBy(day)
+    follows = F.lag(day).over(in_order) == F.date_sub(day, 1)
+    begins = F.when(F.coalesce(follows, F.lit(False)), None).otherwise(F.col(day))
+    return (days.select(key, day).withColumn("_begins", begins)
+            .withColumn("run_start", F.last("_begins", ignorenulls=True).over(in_order)).drop("_begins"))

@@ -13,10 +13,10 @@ from viewlog.functions.exprs import (
     ALL_TIME, calendar_week, day_ordinal, decade_label, entry_order_key, iso_week, round_half_even,
     short_date_label, watch_year, week_sunday,
 )
-from viewlog.operators.runs import longest_run
+from viewlog.operators.runs import day_runs, longest_run
 from viewlog.operators.scopes import roll_up_years
 from viewlog.plans.base import (
-    SCOPE, UK, USER, daily_with_undated, dated, scoped_daily, scoped_days_with_undated,
+    SCOPE, UK, USER, daily, daily_with_undated, dated, scoped_daily, scoped_days_with_undated,
 )
 
 
@@ -79,14 +79,20 @@ def multi_film_days(diary: DataFrame, min_films: int = 2) -> DataFrame:
             .agg(F.count_if(F.col("named") >= min_films).alias("days")))
 
 
-def _day_streak(days: DataFrame, out: str) -> DataFrame:
-    return longest_run(days.withColumn("_d", day_ordinal("watched_date")), UK, "_d", out,
-                       distinct=False)
-
-
 def longest_day_streak(diary: DataFrame) -> DataFrame:
-    """Longest run of consecutive watched dates per scope (cut at 1 January in years)."""
-    return _day_streak(scoped_daily(diary), "days")
+    """Longest run of consecutive watched dates per scope (cut at 1 January in years).
+
+    A member's days are sorted once for all scopes: on the n-th day of a year, a run
+    within that year is at most n days long.
+    """
+    running = day_runs(daily(diary))
+    length = F.date_diff("watched_date", "run_start") + 1
+    yearly = running.groupBy(USER, watch_year("watched_date").alias("_y")).agg(
+        F.max(length).alias("_ever"), F.max(F.least(length, F.dayofyear("watched_date"))).alias("_in_year"))
+    scoped = yearly.select(USER, F.explode(F.array(
+        F.struct(F.lit(ALL_TIME).alias(SCOPE), F.col("_ever").alias("days")),
+        F.struct(F.col("_y").cast("string").alias(SCOPE), F.col("_in_year").alias("days")))).alias("_s"))
+    return scoped.select(USER, "_s.*").groupBy(*UK).agg(F.max("days").cast("int").alias("days"))
 
 
 def _week_number_streak(days: DataFrame, out: str) -> DataFrame:
