@@ -61,3 +61,7 @@ def test_day_streaks_sort_a_members_days_once_for_all_scopes(spark, sf0001):
     plan = _plan(jobs.longest_day_streak(spark, sf0001))  # printed from the last step to the first
     assert plan.count("Exchange hashpartitioning") == 2
     assert plan.index("Generate") < plan.index("Window")
+
+
+def test_rewatches_are_not_doubled_into_scopes_before_they_are_counted(spark, sf0001):
+    assert "Generate" not in _plan(jobs.most_rewatched(spark, sf0001))

@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewlog.functions.exprs import film_label, month_abbrev, percent, watch_year
-from viewlog.operators.scopes import roll_up_years
+from viewlog.functions.exprs import ALL_TIME, film_label, month_abbrev, percent, watch_year
 from viewlog.operators.topk import top_k_per_group
 from viewlog.plans.base import SCOPE, UK, USER, dated, number_of_entries
 
@@ -40,8 +39,10 @@ def most_rewatched(diary: DataFrame, k: int = 15, include_undated: bool = False)
         yearly = (_known_film(dated(diary))
                   .groupBy(USER, watch_year("watched_date").alias("_y"), *FILM)
                   .agg(number_of_entries(diary).alias("watches")))
-        counts = (roll_up_years(yearly, [USER, *FILM], "_y", ["watches"], SCOPE)
-                  .where(F.col("watches") > 1))
+        # A year's counts are final as they are; only all time adds them up.
+        in_year = yearly.select(USER, *FILM, F.col("_y").cast("string").alias(SCOPE), "watches")
+        ever = yearly.groupBy(USER, *FILM).agg(F.sum("watches").alias("watches")).withColumn(SCOPE, F.lit(ALL_TIME))
+        counts = in_year.unionByName(ever).where(F.col("watches") > 1)
         ranked = top_k_per_group(counts, UK, order, k)
         keys = UK
     return ranked.select(*keys, F.col("rank").cast("int").alias("rank"), "name",
