@@ -65,3 +65,7 @@ def test_day_streaks_sort_a_members_days_once_for_all_scopes(spark, sf0001):
 
 def test_rewatches_are_not_doubled_into_scopes_before_they_are_counted(spark, sf0001):
     assert "Generate" not in _plan(jobs.most_rewatched(spark, sf0001))
+
+
+def test_streak_leaders_need_no_sort_to_aggregate(spark, sf0001):
+    assert "SortAggregate" not in _plan(jobs.streak_leaderboard(spark, sf0001))

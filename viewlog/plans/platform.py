@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlog.functions.exprs import day_ordinal, month_bucket
-from viewlog.operators.runs import runs
+from viewlog.functions.exprs import month_bucket
+from viewlog.operators.runs import day_runs
 from viewlog.operators.share import share_of_total
 from viewlog.operators.topk import global_top_k
-from viewlog.plans.base import USER, dated, rated
+from viewlog.plans.base import USER, daily, dated, rated
 
 FILM = ["name", "year"]
 
@@ -92,14 +92,12 @@ def user_lifetime_summary(diary: DataFrame) -> DataFrame:
 
 def streak_leaderboard(diary: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` members with the longest all-time day streak, with its earliest dates."""
-    days = dated(diary).select(USER, day_ordinal("watched_date").alias("_d"))
-    islands = runs(days, [USER], "_d")
-    best = (islands.groupBy(USER)
-            .agg(F.max(F.struct(F.col("length"), (-F.col("run_start")).alias("neg_start"),
-                                F.col("run_end"))).alias("_b")))
-    flat = best.select(USER, F.col("_b.length").cast("int").alias("days"),
-                       F.date_from_unix_date(-F.col("_b.neg_start")).alias("streak_start"),
-                       F.date_from_unix_date(F.col("_b.run_end")).alias("streak_end"))
+    running = day_runs(daily(diary))
+    length = F.date_diff("watched_date", "run_start") + 1
+    # Longest first, then earliest, as one number: dates are far smaller than 2 ** 32.
+    place = length.cast("bigint") * (1 << 32) - F.unix_date("run_start")
+    best = running.groupBy(USER).agg(F.max(length).alias("days"), F.max_by("run_start", place).alias("streak_start"))
+    flat = best.withColumn("streak_end", F.date_add("streak_start", F.col("days") - 1))
     order = [F.col("days").desc(), F.col("streak_start").asc(), F.col(USER).asc()]
     top = global_top_k(flat, order, k)
     return top.select(F.col("rank").cast("int").alias("rank"), USER, "days",
