@@ -26,3 +26,13 @@ def test_latest_value_per_key_across_snapshots(spark, tmp_path):
     # A batch replayed after a restart writes the same rows again: no change.
     table.write(spark.createDataFrame([(k, 2400 + k) for k in range(4, 12, 3)], SCHEMA), 24)
     assert {r["k"]: r["v"] for r in table.current().collect()} == expected
+
+
+def test_batches_add_up_and_a_replayed_one_counts_once(spark, tmp_path):
+    table = BatchVersionedTable(spark, str(tmp_path / "t"), ["k"], SCHEMA, compact_every=4, merge={"v": "sum"})
+    assert table.current().count() == 0
+    for batch in [0, 1, 2, 3, 3, 4, 5, 6, 6]:
+        table.write(spark.createDataFrame([(k, 10 ** batch) for k in range(batch + 1)], SCHEMA), batch)
+    assert os.path.isdir(tmp_path / "t" / "_snapshots" / "upto=4")
+    assert {r["k"]: r["v"] for r in table.current().collect()} == {k: sum(10 ** b for b in range(k, 7)) for k in range(7)}
+    assert {r["k"]: r["v"] for r in table.current(before_batch=4).collect()} == {k: sum(10 ** b for b in range(k, 4)) for k in range(4)}

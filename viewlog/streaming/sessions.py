@@ -1,6 +1,6 @@
 """Viewing sessions: runs of diary entries that a member logged close together.
 
-The stream keeps one row per member and slot of the clock that is as long as the
+The stream adds up one row per member and slot of the clock that is as long as the
 longest pause within a session.  Two entries of one slot are always in the same
 session, so a slot's first and last entry say all that matters, and no row is
 ever too late: it only moves a slot's ends.  A micro-batch writes the slots that
@@ -9,7 +9,7 @@ it touched and reads nothing back; sessions are chained from the slots on readin
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampNTZType
@@ -29,7 +29,7 @@ SLOTS = StructType([
 
 
 def session_slots(diary: DataFrame) -> DataFrame:
-    """Diary rows, streamed or not, condensed to one row per member and slot."""
+    """Diary rows condensed to one row per member and slot."""
     return (diary.groupBy("user_id", F.window("logged_at", PAUSE).alias("_slot"))
             .agg(F.min("logged_at").alias("started_at"), F.max("logged_at").alias("ended_at"),
                  F.count(F.lit(1)).alias("entries"), F.min("watched_date").alias("first_watched"),
@@ -53,13 +53,17 @@ def sessions(slots: DataFrame) -> DataFrame:
                  F.min("first_watched").alias("first_watched"), F.max("last_watched").alias("last_watched")))
 
 
+def _slots(spark: SparkSession, out: str) -> BatchVersionedTable:
+    merge = {"started_at": "min", "ended_at": "max", "entries": "sum", "first_watched": "min", "last_watched": "max"}
+    return BatchVersionedTable(spark, out, ["user_id", "slot"], SLOTS, merge=merge)
+
+
 def start_viewing_sessions(diary_stream: DataFrame, out: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
     """Keep the slots that sessions are made of current in ``out``."""
-    store = BatchVersionedTable(diary_stream.sparkSession, out, ["user_id", "slot"], SLOTS)
-    return _start(session_slots(diary_stream), store.write, checkpoint, available_now)
+    return _start(diary_stream, session_slots, _slots(diary_stream.sparkSession, out), checkpoint, available_now)
 
 
-def viewing_sessions_result(spark, out: str) -> DataFrame:
+def viewing_sessions_result(spark: SparkSession, out: str) -> DataFrame:
     """Current sessions from the slots written by :func:`start_viewing_sessions`."""
-    return sessions(BatchVersionedTable(spark, out, ["user_id", "slot"], SLOTS).current())
+    return sessions(_slots(spark, out).current())

@@ -13,6 +13,10 @@ snapshot (``<path>/_snapshots/upto=<n>/attempt=<t>/``); readers start from
 the latest complete snapshot and add only the batches after it, so a read
 costs one snapshot plus at most ``compact_every`` small batches however long
 the stream has run.
+
+Where the batches' rows add up instead of replacing each other, ``merge`` names
+the aggregate of each column.  A stream then needs no state of its own: every batch
+writes what its rows alone amount to, and of each batch one attempt counts.
 """
 
 from __future__ import annotations
@@ -32,12 +36,13 @@ class BatchVersionedTable:
     """Rows keyed by ``keys``, versioned by micro-batch id."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType,
-                 compact_every: int = COMPACT_EVERY):
+                 compact_every: int = COMPACT_EVERY, merge: dict[str, str] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
         self.compact_every = compact_every
+        self.merge = merge
 
     # Writing
 
@@ -102,8 +107,24 @@ class BatchVersionedTable:
                 .withColumn("attempt", F.lit(0).cast("long")))
         return base.unionByName(versions.where(F.col("batch_id") > upto))
 
+    def _added(self, before_batch: int | None) -> DataFrame:
+        """The latest snapshot and one complete attempt of each batch after it."""
+        jvm, fs = self._fs()
+        upto, folder = self._latest_snapshot(before_batch) or (-1, None)
+        attempts = {}
+        for mark in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch_id=*/attempt=*/_SUCCESS")) or []:
+            attempt = mark.getPath().getParent()
+            batch = int(attempt.getParent().getName().partition("=")[2])
+            if batch > upto and (before_batch is None or batch < before_batch):
+                attempts[batch] = max(attempts.get(batch, ""), attempt.toString())
+        folders = [*attempts.values(), *([folder] if folder else [])]
+        return self.spark.read.schema(self.schema).parquet(*folders) if folders else self.spark.createDataFrame([], self.schema)
+
     def current(self, before_batch: int | None = None) -> DataFrame:
-        """Latest row of every key, optionally as of the batches before ``before_batch``."""
+        """The value of every key, optionally as of the batches before ``before_batch``."""
+        if self.merge:
+            return self._added(before_batch).groupBy(*self.keys).agg(
+                *[getattr(F, how)(column).alias(column) for column, how in self.merge.items()])
         versions = self._versions(before_batch)
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
         latest = (versions.groupBy(*self.keys)
