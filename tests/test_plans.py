@@ -69,3 +69,9 @@ def test_rewatches_are_not_doubled_into_scopes_before_they_are_counted(spark, sf
 
 def test_streak_leaders_need_no_sort_to_aggregate(spark, sf0001):
     assert "SortAggregate" not in _plan(jobs.streak_leaderboard(spark, sf0001))
+
+
+def test_a_report_shuffles_the_diary_once(spark, sf0001):
+    layered = report.with_layers(jobs.report_tables(spark, sf0001))
+    for name in ("activity_calendar", "activity_grid", "rating_normal_curve"):
+        assert "Exchange hashpartitioning" not in _plan(report.SECTIONS[name](layered)), name

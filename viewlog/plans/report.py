@@ -25,7 +25,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from viewlog.functions.exprs import ALL_TIME
 from viewlog.plans import activity, library, ratings as rt, rewatch, summary
 from viewlog.plans.base import USER, daily_with_undated, film_days, film_months, star_counts
-from viewlog.session import scratch_path, stored
+from viewlog.session import scratch_path, stored_by
 
 Tables = dict[str, DataFrame]
 
@@ -37,11 +37,13 @@ def with_layers(tables: Tables) -> Tables:
     """``tables`` with the diary condensed once, in the grains that the sections need.
 
     The only scan of the diary counts its entries per member, day, film and
-    rating; every layer comes from the stored result.
+    rating; every layer comes from the stored result.  All are stored by member,
+    so the diary is shuffled once and the sections group it where it lies.
     """
-    films = stored(film_days(tables["diary"]), "film-days")
+    by_member = tables["diary"].repartition(USER)
+    films = stored_by(film_days(by_member), USER, "film-days")
     return {**tables, "film_days": films,
-            **{name: stored(condense(films), name) for name, condense in LAYERS.items()}}
+            **{name: stored_by(condense(films), USER, name) for name, condense in LAYERS.items()}}
 
 
 def _on(layer: str, section: Callable[[DataFrame], DataFrame]) -> Callable[[Tables], DataFrame]:
@@ -83,6 +85,9 @@ YEAR_SECTIONS = ["header_stats", "avg_rating_by_month", "films_per_month", "film
                  "films_by_weekday", "films_per_day", "activity_calendar", "activity_grid",
                  "month_start_weeks", "milestones", "most_rewatched", "rewatches_by_month"]
 
+# Tables with a row for every day, week or point, made from far fewer rows, and whole pages.
+WRITTEN_IN_PLACE = ["activity_calendar", "activity_grid", "rating_normal_curve", "member_pages"]
+
 MANIFEST_SCHEMA = "section string, scope string, rows bigint"
 
 # Section tables written at the same time by one publish.
@@ -282,7 +287,9 @@ class ReportStore:
             name, part = item
             df = part() if callable(part) else part
             # Few files per scope, however many tasks computed it; large scopes are divided.
-            df.hint("rebalance", "scope").write.partitionBy("scope").parquet(f"{base}/{name}")
+            # Large tables are written where they are made, as shuffling them costs more than files.
+            rows = df if name in WRITTEN_IN_PLACE else df.hint("rebalance", "scope")
+            rows.write.partitionBy("scope").parquet(f"{base}/{name}")
             (self.spark.createDataFrame([(df.schema.json(),)], "value string")
              .coalesce(1).write.text(f"{base}/{name}/_schema"))
             self._schemas[f"{base}/{name}"] = df.schema.json()

@@ -68,3 +68,24 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def buckets(spark: SparkSession) -> int:
+    """How many buckets tables stored by a key have: as many as shuffles have partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def stored_by(df: DataFrame, key: str, purpose: str) -> DataFrame:
+    """:func:`stored`, with all rows of a ``key`` in one bucket, so that grouping by it needs no shuffle.
+
+    Spark keeps buckets of named tables only; the name is given up again at
+    once, which leaves the files in place.
+    """
+    spark = df.sparkSession
+    number = buckets(spark)
+    name = f"{purpose}_{uuid.uuid4().hex}".replace("-", "_")
+    (df.repartition(number, key).write.bucketBy(number, key)
+     .option("path", scratch_path(spark, purpose)).saveAsTable(name))
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
