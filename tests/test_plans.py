@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from viewlog import jobs
-from viewlog.plans import base, report
+from viewlog.plans import base, pages, report
 
 ANALYSES = [jobs.header_stats, jobs.activity_calendar, jobs.milestones, jobs.most_rewatched,
             jobs.rewatches_by_year, jobs.film_popularity_top, jobs.streak_leaderboard,
@@ -75,3 +75,9 @@ def test_a_report_shuffles_the_diary_once(spark, sf0001):
     layered = report.with_layers(jobs.report_tables(spark, sf0001))
     for name in ("activity_calendar", "activity_grid", "rating_normal_curve"):
         assert "Exchange hashpartitioning" not in _plan(report.SECTIONS[name](layered)), name
+
+
+def test_pages_are_put_together_without_a_shuffle(spark, sf0001):
+    made = pages.member_pages(jobs.report_tables(spark, sf0001))
+    assert "Exchange" not in _plan(made)
+    assert made.groupBy("user_id").count().where("count > 1").isEmpty()

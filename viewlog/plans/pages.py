@@ -11,12 +11,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from viewlog.functions.exprs import ALL_TIME
 from viewlog.plans.base import SCOPE, UK, USER
 from viewlog.plans.report import PARALLEL_WRITES, SECTIONS, ReportStore, Tables, with_layers, with_scope
-from viewlog.session import scratch_path
+from viewlog.session import read_by, scratch_path, write_by
 
 # Sections of the all-time view and of a year's view, in display order.
 ALL_TIME_VIEW = ["diary_rating_distribution", "rated_by_release_year", "avg_rating_by_release_year",
@@ -28,6 +27,7 @@ YEAR_VIEW = ["films_per_month", "films_per_week", "milestones", "most_rewatched"
              "avg_rating_by_month", "films_by_weekday", "rewatches_by_month"]
 
 PAGES = "member_pages"
+BLOCK = "struct<_place:int,section:string,rows:bigint,content:string>"
 
 
 def _place(name: str, view: list[str]) -> int | None:
@@ -46,23 +46,27 @@ def _blocks(name: str, rows: DataFrame) -> DataFrame:
             .select(*UK, F.struct("_place", F.lit(name).alias("section"), "rows", "content").alias("_block")))
 
 
-def _stored(tables: Tables, names: list[str]) -> DataFrame:
-    """The blocks of all named sections, written by concurrent jobs and read back as one table.
+def _parts(tables: Tables, names: list[str]) -> DataFrame:
+    """The headers and the blocks of all named sections, written by concurrent jobs and read back as one table.
 
     Each section is planned on its own, which takes less time than one
     plan of them all, and a lost executor repeats one section at most.
+    All are stored by member, so that pages are put together where the parts lie.
     """
+    layered = with_layers(tables)
     spark = tables["diary"].sparkSession
-    folder = scratch_path(spark, "page-sections")
+    folder = scratch_path(spark, "page-parts")
+    header = _headers(tables, SECTIONS["header_stats"](layered)).withColumn("_block", F.lit(None).cast(BLOCK))
 
-    def write(name: str) -> StructType:
-        blocks = _blocks(name, with_scope(SECTIONS[name](tables)))
-        blocks.write.parquet(f"{folder}/{name}")
-        return blocks.schema
+    def write(name: str) -> None:
+        blocks = _blocks(name, with_scope(SECTIONS[name](layered)))
+        write_by(blocks.withColumn("header", F.lit(None).cast(header.schema["header"].dataType)), USER, f"{folder}/{name}")
 
     with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
-        schema = list(pool.map(write, names))[0]
-    return spark.read.schema(schema).parquet(*[f"{folder}/{name}" for name in names])
+        headers = pool.submit(write_by, header, USER, f"{folder}/headers")
+        list(pool.map(write, names))
+        headers.result()
+    return read_by(spark, header.schema, USER, folder)
 
 
 def _headers(tables: Tables, header: DataFrame) -> DataFrame:
@@ -86,14 +90,14 @@ def member_pages(tables: Tables) -> DataFrame:
     to the shared scratch folder when this is called.
     """
     names = list(dict.fromkeys(ALL_TIME_VIEW + YEAR_VIEW))
-    layered = with_layers(tables)
-    blocks = _stored(layered, names)
+    parts = _parts(tables, names)
     ordered = F.array_sort(F.collect_list("_block"))
     numbered = F.transform(ordered, lambda b, i: F.struct(
         (i + 1).cast("int").alias("position"), b["section"].alias("section"), b["rows"].alias("rows"),
         b["content"].alias("content")))
-    views = _headers(tables, SECTIONS["header_stats"](layered)).join(
-        blocks.groupBy(*UK).agg(numbered.alias("sections")), UK, "left")
+    views = (parts.groupBy(*UK)
+             .agg(F.first("header", ignorenulls=True).alias("header"), numbered.alias("sections"))
+             .where(F.col("header").isNotNull()))
     # "all-time" sorts after every year, so descending order puts it first.
     return views.groupBy(USER).agg(
         F.sort_array(F.collect_list(F.struct(SCOPE, "header", "sections")), asc=False).alias("views"))

@@ -25,25 +25,31 @@ from pyspark.sql.types import StringType, StructField, StructType
 from viewlog.functions.exprs import ALL_TIME
 from viewlog.plans import activity, library, ratings as rt, rewatch, summary
 from viewlog.plans.base import USER, daily_with_undated, film_days, film_months, star_counts
-from viewlog.session import scratch_path, stored_by
+from viewlog.session import COMPACT, scratch_path, stored_by
 
 Tables = dict[str, DataFrame]
 
 # Condensed forms of the diary that a report's sections share.
 LAYERS = {"days": daily_with_undated, "film_months": film_months, "stars": star_counts}
 
+# What the sections read of the other tables.
+LIBRARY = {"ratings": ["year", "rating"], "watched": ["date"], "watchlist": ["date"]}
+
 
 def with_layers(tables: Tables) -> Tables:
     """``tables`` with the diary condensed once, in the grains that the sections need.
 
     The only scan of the diary counts its entries per member, day, film and
-    rating; every layer comes from the stored result.  All are stored by member,
-    so the diary is shuffled once and the sections group it where it lies.
+    rating; every layer comes from the stored result.  All tables are stored by
+    member, so each is shuffled once and the sections group it where it lies.
     """
     by_member = tables["diary"].repartition(USER)
     films = stored_by(film_days(by_member), USER, "film-days")
-    return {**tables, "film_days": films,
-            **{name: stored_by(condense(films), USER, name) for name, condense in LAYERS.items()}}
+    parts = {**{name: condense(films) for name, condense in LAYERS.items()},
+             **{name: tables[name].select(USER, *columns) for name, columns in LIBRARY.items()}}
+    with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
+        kept = list(pool.map(lambda part: stored_by(part[1], USER, part[0]), parts.items()))
+    return {**tables, "film_days": films, **dict(zip(parts, kept))}
 
 
 def _on(layer: str, section: Callable[[DataFrame], DataFrame]) -> Callable[[Tables], DataFrame]:
@@ -289,7 +295,7 @@ class ReportStore:
             # Few files per scope, however many tasks computed it; large scopes are divided.
             # Large tables are written where they are made, as shuffling them costs more than files.
             rows = df if name in WRITTEN_IN_PLACE else df.hint("rebalance", "scope")
-            rows.write.partitionBy("scope").parquet(f"{base}/{name}")
+            rows.write.options(**COMPACT).partitionBy("scope").parquet(f"{base}/{name}")
             (self.spark.createDataFrame([(df.schema.json(),)], "value string")
              .coalesce(1).write.text(f"{base}/{name}/_schema"))
             self._schemas[f"{base}/{name}"] = df.schema.json()

@@ -6,6 +6,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Settings the analyses rely on: adaptive execution re-plans joins and
 # coalesces small shuffle partitions, and its skew-join split protects the
@@ -19,6 +20,10 @@ DEFAULT_CONF = {
 }
 
 
+# How large tables are written: smaller than by Spark's default codec.
+COMPACT = {"compression": "zstd"}
+
+
 def build_session(master: str | None = None, shuffle_partitions: int = 200,
                   app_name: str = "viewlog", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings above.
@@ -75,17 +80,30 @@ def buckets(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def stored_by(df: DataFrame, key: str, purpose: str) -> DataFrame:
-    """:func:`stored`, with all rows of a ``key`` in one bucket, so that grouping by it needs no shuffle.
+def write_by(df: DataFrame, key: str, path: str) -> None:
+    """Write ``df`` with all rows of a ``key`` in one bucket, for :func:`read_by`."""
+    number = buckets(df.sparkSession)
+    # Spark writes buckets for named tables only; the files outlive the name.
+    name = f"written_{uuid.uuid4().hex}"
+    (df.repartition(number, key).write.bucketBy(number, key).options(**COMPACT)
+     .option("path", path).saveAsTable(name))
+    df.sparkSession.sql(f"DROP TABLE {name}")
 
-    Spark keeps buckets of named tables only; the name is given up again at
-    once, which leaves the files in place.
-    """
-    spark = df.sparkSession
-    number = buckets(spark)
-    name = f"{purpose}_{uuid.uuid4().hex}".replace("-", "_")
-    (df.repartition(number, key).write.bucketBy(number, key)
-     .option("path", scratch_path(spark, purpose)).saveAsTable(name))
+
+def read_by(spark: SparkSession, schema: StructType, key: str, folder: str) -> DataFrame:
+    """All that :func:`write_by` wrote under ``folder``, as one table that is grouped by ``key`` without a shuffle."""
+    name = f"read_{uuid.uuid4().hex}"
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema.fields)
+    location = folder.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS (recursiveFileLookup 'true') "
+              f"CLUSTERED BY ({key}) INTO {buckets(spark)} BUCKETS LOCATION '{location}'")
     table = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
     return table
+
+
+def stored_by(df: DataFrame, key: str, purpose: str) -> DataFrame:
+    """:func:`stored`, with all rows of a ``key`` in one bucket, so that grouping by it needs no shuffle."""
+    path = scratch_path(df.sparkSession, purpose)
+    write_by(df, key, path)
+    return read_by(df.sparkSession, df.schema, key, path)
