@@ -209,3 +209,11 @@ def test_large_files_of_a_folder_are_divided_and_keep_their_row_numbers(spark, t
     assert sorted(tuple(r) for r in found) == sorted(
         (user, f"file://{tmp_path}/user_id={user}/diary.csv", n, f'Film\n"{n}"', 1950 + n % 70)
         for user, rows in {5: 300, 6: 2}.items() for n in range(1, rows + 1))
+
+
+def test_merging_few_uploads_shuffles_no_film_table(spark, sf0001):
+    # Spark can't tell the size of rows made in Python, and takes them for many.
+    split = exports.split_uploads(uploads(spark, [GOOD])).checkpoint()
+    merged = exports.upsert_latest_exports(split, jobs.film_tables(spark, sf0001))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan

@@ -25,7 +25,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from viewlog.functions.exprs import ALL_TIME
 from viewlog.plans import activity, library, ratings as rt, rewatch, summary
 from viewlog.plans.base import USER, daily_with_undated, film_days, film_months, star_counts
-from viewlog.session import COMPACT, scratch_path, stored_by
+from viewlog.session import COMPACT, scratch_path, stored, stored_by
 
 Tables = dict[str, DataFrame]
 
@@ -367,7 +367,8 @@ def refresh_report(tables: Tables, changed_users: DataFrame, store: ReportStore)
     from time to time to fold the deltas into a new base version.  Returns the manifest of the report as it now stands, read
     back from the files.
     """
-    users = changed_users.select(USER).distinct()
+    # Stored, so that Spark knows how few they are and need not shuffle the tables to join them.
+    users = stored(changed_users.select(USER).distinct(), "changed-members")
     restricted = {}
     for name, rows in restrict_users(tables, users).items():
         path = scratch_path(store.spark, f"changed-{name}")
