@@ -36,3 +36,13 @@ def test_batches_add_up_and_a_replayed_one_counts_once(spark, tmp_path):
     assert os.path.isdir(tmp_path / "t" / "_snapshots" / "upto=4")
     assert {r["k"]: r["v"] for r in table.current().collect()} == {k: sum(10 ** b for b in range(k, 7)) for k in range(7)}
     assert {r["k"]: r["v"] for r in table.current(before_batch=4).collect()} == {k: sum(10 ** b for b in range(k, 4)) for k in range(4)}
+
+
+def test_snapshots_do_not_rewrite_the_whole_history(spark, tmp_path):
+    table = BatchVersionedTable(spark, str(tmp_path / "t"), ["k"], SCHEMA, compact_every=2, merge={"v": "sum"})
+    for batch in range(9):
+        table.write(spark.createDataFrame([(batch, 1)], SCHEMA), batch)
+    written = {upto: spark.read.schema(SCHEMA).parquet(f"{table.path}/_snapshots/upto={upto}/*/*").count() for upto in (2, 4, 6, 8)}
+    assert written == {2: 2, 4: 4, 6: 2, 8: 8}
+    assert {r["k"]: r["v"] for r in table.current().collect()} == dict.fromkeys(range(9), 1)
+    assert {r["k"]: r["v"] for r in table.current(before_batch=8).collect()} == dict.fromkeys(range(8), 1)

@@ -8,11 +8,12 @@ current value of a key is its row from the latest batch (and latest attempt)
 that wrote it.  Files of an interrupted write stay in Spark's hidden
 temporary folder and are never read.
 
-Every ``compact_every`` batches the current rows are also written as a
-snapshot (``<path>/_snapshots/upto=<n>/attempt=<t>/``); readers start from
-the latest complete snapshot and add only the batches after it, so a read
-costs one snapshot plus at most ``compact_every`` small batches however long
-the stream has run.
+Every ``compact_every`` batches (say ten) are also put together as a snapshot, every
+ten snapshots as a larger one, and so on
+(``<path>/_snapshots/upto=<last batch>/after=<batch before the first>/attempt=<t>/``).
+Readers take the largest complete snapshots and the few batches that none covers.  So
+a row is rewritten once per level, however long the stream has run, and a read costs
+at most ``compact_every`` parts per level.
 
 Where the batches' rows add up instead of replacing each other, ``merge`` names
 the aggregate of each column.  A stream then needs no state of its own: every batch
@@ -21,6 +22,7 @@ writes what its rows alone amount to, and of each batch one attempt counts.
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Sequence
 
@@ -28,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-# Batches between two snapshots of a versioned table.
+# Batches in a snapshot of a versioned table, and snapshots in a larger one.
 COMPACT_EVERY = 10
 
 
@@ -55,9 +57,13 @@ class BatchVersionedTable:
             self.compact(batch_id)
 
     def compact(self, upto_batch: int) -> None:
-        """Write the current rows as of ``upto_batch`` as a snapshot."""
-        snapshot = self.current(before_batch=upto_batch + 1)
-        snapshot.write.parquet(f"{self.path}/_snapshots/upto={upto_batch}/attempt={time.time_ns()}")
+        """Put the last batches up to ``upto_batch`` together, and whole runs of snapshots that it completes."""
+        span = self.compact_every
+        while self.compact_every > 1 and upto_batch % (span * self.compact_every) == 0:
+            span *= self.compact_every
+        after = upto_batch - span
+        self._current(after, upto_batch + 1).write.parquet(
+            f"{self.path}/_snapshots/upto={upto_batch}/after={after}/attempt={time.time_ns()}")
 
     # Reading
 
@@ -70,62 +76,63 @@ class BatchVersionedTable:
         jvm, fs = self._fs()
         return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(self.path)))
 
-    def _latest_snapshot(self, before_batch: int | None) -> tuple[int, str] | None:
-        """The newest complete snapshot below ``before_batch``: (upto, folder)."""
+    def _complete(self, pattern: str) -> list[str]:
+        """Folders of finished writes that match ``pattern``, oldest attempt first."""
         jvm, fs = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_snapshots")
-        if not fs.exists(root):
-            return None
-        best = None
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if not name.startswith("upto="):
-                continue
-            upto = int(name.split("=", 1)[1])
-            if before_batch is not None and upto >= before_batch:
-                continue
-            done = [a.getPath().toString() for a in fs.listStatus(status.getPath())
-                    if fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))]
-            if done and (best is None or upto > best[0]):
-                best = (upto, sorted(done)[-1])
-        return best
-
-    def _versions(self, before_batch: int | None) -> DataFrame:
+        marks = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}/attempt=*/_SUCCESS")) or []
+        return sorted(mark.getPath().getParent().toString() for mark in marks)
+
+    def _snapshots(self, after: int, before: float) -> dict[tuple[int, int], str]:
+        """The largest snapshots of batches between ``after`` and ``before``, none of which overlap."""
+        found = {}
+        for folder in self._complete("_snapshots/upto=*/after=*"):
+            upto, start = [int(part.partition("=")[2]) for part in folder.split("/")[-3:-1]]
+            if start >= after and upto < before:
+                found[start, upto] = folder
+        chosen, free = {}, before
+        for start, upto in sorted(found, key=lambda span: (-span[1], span[0])):
+            if upto <= free:
+                chosen[start, upto], free = found[start, upto], start
+        return chosen
+
+    def _versions(self, after: int, before: float) -> DataFrame:
         with_batch = StructType(self.schema.fields + [StructField("batch_id", LongType()),
                                                       StructField("attempt", LongType())])
         if not self.exists():
             return self.spark.createDataFrame([], with_batch)
-        versions = self.spark.read.schema(with_batch).parquet(self.path)
-        if before_batch is not None:
-            versions = versions.where(F.col("batch_id") < before_batch)
-        snapshot = self._latest_snapshot(before_batch)
-        if snapshot is None:
-            return versions
-        upto, folder = snapshot
-        base = (self.spark.read.schema(self.schema).parquet(folder)
-                .withColumn("batch_id", F.lit(upto).cast("long"))
-                .withColumn("attempt", F.lit(0).cast("long")))
-        return base.unionByName(versions.where(F.col("batch_id") > upto))
-
-    def _added(self, before_batch: int | None) -> DataFrame:
-        """The latest snapshot and one complete attempt of each batch after it."""
-        jvm, fs = self._fs()
-        upto, folder = self._latest_snapshot(before_batch) or (-1, None)
+        versions = self.spark.read.schema(with_batch).parquet(self.path).where(F.col("batch_id") > after)
+        if before != math.inf:
+            versions = versions.where(F.col("batch_id") < before)
+        snapshots = self._snapshots(after, before)
+        for start, upto in snapshots:
+            versions = versions.where(~F.col("batch_id").between(start + 1, upto))
+        for (_, upto), folder in snapshots.items():
+            versions = versions.unionByName(
+                self.spark.read.schema(self.schema).parquet(folder)
+                .withColumns({"batch_id": F.lit(upto).cast("long"), "attempt": F.lit(0).cast("long")}))
+        return versions
+
+    def _added(self, after: int, before: float) -> DataFrame:
+        """Snapshots, and one complete attempt of each batch that they leave out."""
+        snapshots = self._snapshots(after, before)
         attempts = {}
-        for mark in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch_id=*/attempt=*/_SUCCESS")) or []:
-            attempt = mark.getPath().getParent()
-            batch = int(attempt.getParent().getName().partition("=")[2])
-            if batch > upto and (before_batch is None or batch < before_batch):
-                attempts[batch] = max(attempts.get(batch, ""), attempt.toString())
-        folders = [*attempts.values(), *([folder] if folder else [])]
+        for folder in self._complete("batch_id=*"):
+            batch = int(folder.split("/")[-2].partition("=")[2])
+            if after < batch < before and not any(start < batch <= upto for start, upto in snapshots):
+                attempts[batch] = folder
+        folders = [*attempts.values(), *snapshots.values()]
         return self.spark.read.schema(self.schema).parquet(*folders) if folders else self.spark.createDataFrame([], self.schema)
 
     def current(self, before_batch: int | None = None) -> DataFrame:
         """The value of every key, optionally as of the batches before ``before_batch``."""
+        return self._current(-1, math.inf if before_batch is None else before_batch)
+
+    def _current(self, after: int, before: float) -> DataFrame:
+        """The value of every key by the batches between ``after`` and ``before`` alone."""
         if self.merge:
-            return self._added(before_batch).groupBy(*self.keys).agg(
+            return self._added(after, before).groupBy(*self.keys).agg(
                 *[getattr(F, how)(column).alias(column) for column, how in self.merge.items()])
-        versions = self._versions(before_batch)
+        versions = self._versions(after, before)
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
         latest = (versions.groupBy(*self.keys)
                   .agg(F.max_by(F.struct(*values), F.struct("batch_id", "attempt")).alias("_v")))
